@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import etl, reports
-from kirana.sources.feeds import load_feeds
+from kirana.plans import catalog, etl, reports
+from kirana.session import new_work_dir
+from kirana.sources import tables
+from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
 
 
 def model(spark: SparkSession, source_dir: str, validate: bool = True) -> etl.Model:
@@ -72,3 +74,104 @@ def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders and revenue of 2024 with the running total."""
     return reports.monthly_sales_trend(model(spark, source_dir).orders, year=2024)
+
+
+# --- product catalog ----------------------------------------------------------------
+
+def _catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_catalog_docs(spark, source_dir)
+
+
+def load_catalog(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the documents into ``target`` only if it is absent or empty; describe the target.
+
+    Loading twice gives the same target as loading once.
+    """
+    target = target or new_work_dir(spark, "catalog")
+    docs = _catalog(spark, source_dir)
+    tables.load_if_empty(docs, target)
+    tables.load_if_empty(docs, target)
+    return catalog.catalog_summary(spark.read.parquet(target))
+
+
+def find_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Electronics priced below 50,000: name, price, stock."""
+    return catalog.find_products(_catalog(spark, source_dir), "Electronics", 50000)
+
+
+def top_rated_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with a mean review rating of at least 4.0."""
+    return catalog.top_rated_products(_catalog(spark, source_dir), 4.0)
+
+
+def category_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price and document count per category, highest mean first."""
+    return catalog.category_price_summary(_catalog(spark, source_dir))
+
+
+def flatten_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per embedded review."""
+    return catalog.flatten_reviews(_catalog(spark, source_dir))
+
+
+def review_rating_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embedded reviews per category and star rating."""
+    return catalog.review_rating_histogram(_catalog(spark, source_dir))
+
+
+def top_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 reviewers with the most embedded reviews (ties kept)."""
+    return catalog.top_reviewers(_catalog(spark, source_dir), 100)
+
+
+def spec_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many documents of each category carry each specification key."""
+    return catalog.spec_key_coverage(_catalog(spark, source_dir))
+
+
+def tag_counts_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents carrying each tag, per category."""
+    return catalog.tag_counts_by_category(_catalog(spark, source_dir))
+
+
+def products_without_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with no embedded and no submitted review."""
+    return catalog.products_without_reviews(_catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+
+
+def price_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents and stock per category and price band."""
+    return catalog.price_band_distribution(_catalog(spark, source_dir))
+
+
+def fashion_size_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents offering each size, per category."""
+    return catalog.fashion_size_availability(_catalog(spark, source_dir))
+
+
+def reviews_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly review count and mean rating per category, with submitted reviews."""
+    return catalog.reviews_per_month(_catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+
+
+def catalog_current_versions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the current document per product ID; written as a new snapshot and read back."""
+    target = target or new_work_dir(spark, "catalog-current")
+    tables.write_snapshot(catalog.current_versions(_catalog(spark, source_dir)), target)
+    return catalog.current_versions_summary(spark.read.parquet(target))
+
+
+def append_reviews(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append all submitted reviews; the new snapshot is written to a new folder and read back."""
+    target = target or new_work_dir(spark, "catalog-appended")
+    nxt = catalog.append_reviews(_catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+    tables.write_snapshot(nxt, target)
+    return catalog.review_positions(spark.read.parquet(target))
+
+
+def append_reviews_idempotent(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Append submitted reviews so that replaying the batch adds nothing; new snapshot read back."""
+    target = target or new_work_dir(spark, "catalog-appended-once")
+    nxt = catalog.append_reviews(_catalog(spark, source_dir), load_new_reviews(spark, source_dir), idempotent=True)
+    tables.write_snapshot(nxt, target)
+    return catalog.review_positions(spark.read.parquet(target))

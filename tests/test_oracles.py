@@ -8,7 +8,7 @@ from kirana import jobs
 from kirana.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows, duck
 
-ORDERED = {"monthly_sales_trend"}
+ORDERED = {"monthly_sales_trend", "category_price_summary"}
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
