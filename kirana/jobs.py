@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.plans import catalog, etl, reports
+from kirana.plans import catalog, customers, etl, reports, trends
+from kirana.operators.keys import require_unique
 from kirana.session import new_work_dir
 from kirana.sources import tables
 from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
@@ -175,3 +176,146 @@ def append_reviews_idempotent(spark: SparkSession, source_dir: str, target: str
     nxt = catalog.append_reviews(_catalog(spark, source_dir), load_new_reviews(spark, source_dir), idempotent=True)
     tables.write_snapshot(nxt, target)
     return catalog.review_positions(spark.read.parquet(target))
+
+
+# --- customer and sales analytics ----------------------------------------------------
+
+def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders as customer-days (no surrogate keys needed), after the source-ID check."""
+    feeds = load_feeds(spark, source_dir)
+    cust = etl.clean_customers(feeds.customers)
+    require_unique(cust, "source_customer_id", "customers")
+    return etl.customer_days(etl.clean_sales(feeds.sales), cust)
+
+
+def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order, order count, spend and mean order value per customer."""
+    return customers.customer_lifetime_summary(_orders(spark, source_dir))
+
+
+def churn_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with three or more orders and none in the last ninety days of the data."""
+    return customers.churn_candidates(_orders(spark, source_dir), 3, 90)
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between consecutive orders per customer: mean, shortest, longest."""
+    return customers.customer_order_gaps(_orders(spark, source_dir))
+
+
+def purchase_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying sessions separated by more than thirty days without an order."""
+    return customers.purchase_sessions(_orders(spark, source_dir), 30)
+
+
+def spend_percentile_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ordering customer's spend with its percent rank and cumulative distribution."""
+    return customers.spend_percentile_rank(_orders(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1 to 5 per ordering customer."""
+    return customers.rfm_scores(_orders(spark, source_dir))
+
+
+def top_customers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest-spending customers of each city."""
+    m = model(spark, source_dir)
+    return customers.top_customers_per_city(m.orders, m.customers_clean, 5)
+
+
+def registration_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers ordering in each month since their registration month."""
+    feeds = load_feeds(spark, source_dir)
+    cust = etl.clean_customers(feeds.customers)
+    require_unique(cust, "source_customer_id", "customers")
+    orders = etl.customer_days(etl.clean_sales(feeds.sales), cust)
+    return customers.registration_cohort_retention(orders, cust)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the ordering customers who had ordered in an earlier month."""
+    return customers.repeat_purchase_rate(_orders(spark, source_dir))
+
+
+def cancelled_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer, the share of item revenue from cancelled or returned sales."""
+    feeds = load_feeds(spark, source_dir)
+    cust = etl.clean_customers(feeds.customers)
+    require_unique(cust, "source_customer_id", "customers")
+    return customers.cancelled_revenue_share(etl.clean_sales(feeds.sales), cust)
+
+
+def daily_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily order revenue with its trailing seven-day total and mean."""
+    return trends.daily_revenue_moving_average(_orders(spark, source_dir), 7)
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with the previous month's revenue and the relative change."""
+    return trends.month_over_month_growth(_orders(spark, source_dir))
+
+
+def median_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median, minimum and maximum order total per month."""
+    return trends.median_order_value_by_month(_orders(spark, source_dir))
+
+
+def revenue_rollup_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue by category and month with subtotals and a grand total."""
+    m = model(spark, source_dir)
+    return trends.revenue_rollup_category_month(m.items, m.products)
+
+
+def category_month_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue of 2024, one row per category and one column per month."""
+    m = model(spark, source_dir)
+    return trends.category_month_pivot(m.items, m.products, 2024)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each category."""
+    m = model(spark, source_dir)
+    return trends.top_products_per_category(m.items, m.products, 10)
+
+
+def status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales per month by normalized status."""
+    return trends.status_mix_by_month(etl.clean_sales(load_feeds(spark, source_dir).sales))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, rows arriving more than two days late and how late."""
+    return trends.late_arrival_report(etl.clean_sales(load_feeds(spark, source_dir).sales), 2)
+
+
+def late_sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, revenue known at close (five days of grace) versus final revenue."""
+    return trends.late_sales_restatement(etl.clean_sales(load_feeds(spark, source_dir).sales), 5)
+
+
+def price_deviation_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How charged unit prices depart from the cleaned list price, per product."""
+    feeds = load_feeds(spark, source_dir)
+    return trends.price_deviation_by_product(etl.clean_sales(feeds.sales), etl.clean_products(feeds.products))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
+    return trends.approx_distinct_customers_by_month(etl.clean_sales(load_feeds(spark, source_dir).sales))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile order totals per month."""
+    return trends.approx_order_value_quantiles(_orders(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the most units sold."""
+    return trends.top_products_by_units(etl.clean_sales(load_feeds(spark, source_dir).sales), 20)
+
+
+def stratified_sample_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable 1% sample of cleaned sales from every product category."""
+    feeds = load_feeds(spark, source_dir)
+    return trends.stratified_sample(etl.clean_sales(feeds.sales), etl.clean_products(feeds.products), 0.01, 7)
