@@ -10,12 +10,14 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kirana.plans import catalog, customers, etl, reports, trends
+from kirana.plans import catalog, customers, etl, exports, load, profiling, reports, trends
 from kirana.operators.keys import require_unique
 from kirana.session import new_work_dir
 from kirana.sources import tables
-from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
+from kirana.schemas import FEED_SCHEMAS
+from kirana.sources.feeds import feed_path, load_catalog_docs, load_feeds, load_new_reviews
 
 
 def model(spark: SparkSession, source_dir: str, validate: bool = True) -> etl.Model:
@@ -319,3 +321,104 @@ def stratified_sample_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable 1% sample of cleaned sales from every product category."""
     feeds = load_feeds(spark, source_dir)
     return trends.stratified_sample(etl.clean_sales(feeds.sales), etl.clean_products(feeds.products), 0.01, 7)
+
+
+# --- loading into a target -------------------------------------------------------------
+
+def run_etl(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The whole batch: clean, key and write the four tables; returns the quality report."""
+    target = target or new_work_dir(spark, "warehouse")
+    return load.run_etl(spark, load_feeds(spark, source_dir), target)
+
+
+def resume_etl_after_stop(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Stop a load after products, restart it, stop it during orders, restart again; count the tables.
+
+    The final tables equal those of one uninterrupted run.
+    """
+    target = target or new_work_dir(spark, "warehouse-resumed")
+    feeds = load_feeds(spark, source_dir)
+    for stop in ({"stop_after": "products"}, {"stop_during": "orders"}, {}):
+        try:
+            load.resume_etl(spark, feeds, target, **stop)
+        except load.LoadStopped:
+            continue
+    return load.table_counts(spark, target)
+
+
+def audit_keys(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the batch, then count primary and foreign key violations of the four tables."""
+    target = target or new_work_dir(spark, "warehouse-audited")
+    load.run_etl(spark, load_feeds(spark, source_dir), target)
+    return load.audit_keys(spark, target)
+
+
+# --- data-quality profiling -------------------------------------------------------------
+
+def _raw_with_row_ids(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw feed with a stable ID per row (file and position)."""
+    df = profiling.with_row_ids(spark.read.parquet(feed_path(source_dir, name)))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS[name].fields],
+                     "_file", "_row")
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every feed row the load drops, with its first reason; written to a quarantine table."""
+    target = target or new_work_dir(spark, "quarantine")
+    rejected = profiling.quarantine_rejected_rows(
+        _raw_with_row_ids(spark, source_dir, "customers_raw"),
+        _raw_with_row_ids(spark, source_dir, "products_raw"),
+        _raw_with_row_ids(spark, source_dir, "sales_raw"))
+    rejected.write.partitionBy("feed").parquet(target)
+    return spark.read.parquet(target).select("feed", "source_id", "raw_date", "reason")
+
+
+def feed_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank, distinct and longest values of every column of the three raw feeds."""
+    feeds = load_feeds(spark, source_dir)
+    return profiling.feed_column_profile(
+        {"customers_raw": feeds.customers, "products_raw": feeds.products, "sales_raw": feeds.sales})
+
+
+def date_layout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date values per layout, with the ambiguous ones counted."""
+    feeds = load_feeds(spark, source_dir)
+    return profiling.date_layout_profile(feeds.customers, feeds.sales)
+
+
+def duplicate_customers_by_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer source IDs sharing an email once case and surrounding space are ignored."""
+    return profiling.duplicate_customers_by_email(etl.clean_customers(load_feeds(spark, source_dir).customers))
+
+
+def duplicate_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names shared by several product IDs once case and white space are ignored."""
+    return profiling.duplicate_product_names(etl.clean_products(load_feeds(spark, source_dir).products))
+
+
+def shared_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails and product names that would map to more than one loaded row."""
+    feeds = load_feeds(spark, source_dir)
+    return profiling.shared_natural_keys(etl.clean_customers(feeds.customers), etl.clean_products(feeds.products))
+
+
+def customer_link_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Households of customers linked by a shared email or phone, transitively."""
+    return profiling.customer_link_components(etl.clean_customers(load_feeds(spark, source_dir).customers))
+
+
+# --- exports and incremental loads -------------------------------------------------------
+
+def partitioned_sales_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write cleaned sales partitioned by year and month (rewriting replaces only those); summarize."""
+    target = target or new_work_dir(spark, "sales-export")
+    sales = etl.clean_sales(load_feeds(spark, source_dir).sales)
+    exports.export_partitioned_sales(sales, target)
+    exports.export_partitioned_sales(sales, target)
+    return exports.partition_summary(spark, target)
+
+
+def incremental_order_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load sales received before 2024-07-01, then merge later arrivals without renumbering orders."""
+    target = target or new_work_dir(spark, "orders-merge")
+    return exports.incremental_order_merge(spark, load_feeds(spark, source_dir), target)
