@@ -18,6 +18,9 @@ from kirana.session import new_work_dir
 from kirana.sources import tables
 from kirana.schemas import FEED_SCHEMAS
 from kirana.sources.feeds import feed_path, load_catalog_docs, load_feeds, load_new_reviews
+from kirana.streaming import reviews as review_streams
+from kirana.streaming import sales as sales_streams
+from kirana.streaming.common import read_feed_stream
 
 
 def model(spark: SparkSession, source_dir: str, validate: bool = True) -> etl.Model:
@@ -422,3 +425,77 @@ def incremental_order_merge(spark: SparkSession, source_dir: str, target: str |
     """Load sales received before 2024-07-01, then merge later arrivals without renumbering orders."""
     target = target or new_work_dir(spark, "orders-merge")
     return exports.incremental_order_merge(spark, load_feeds(spark, source_dir), target)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_feed_stream(spark, feed_path(source_dir, "sales_raw"), "sales_raw")
+
+
+def _run_twice(start) -> None:
+    """Run a query until caught up, then start it again from its checkpoint (a stop and restart)."""
+    for _ in range(2):
+        start().awaitTermination()
+
+
+def stream_sales_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Continuously load sales into orders and items; restartable from its checkpoint."""
+    target = target or new_work_dir(spark, "sales-ingest")
+    feeds = load_feeds(spark, source_dir)
+    cust = etl.clean_customers(feeds.customers)
+    require_unique(cust, "source_customer_id", "customers")
+    prods = etl.clean_products(feeds.products)
+    require_unique(prods, "source_product_id", "products")
+    prods = etl.keyed_products(prods)
+    _run_twice(lambda: sales_streams.ingest_sales(_sales_stream(spark, source_dir), cust, prods, target,
+                                                  f"{target}/_checkpoint"))
+    return sales_streams.ingested_orders(spark, target)
+
+
+def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Daily revenue from the sales stream; days close three days after they end."""
+    target = target or new_work_dir(spark, "daily-revenue")
+    _run_twice(lambda: sales_streams.daily_revenue(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint", 3))
+    return sales_streams.daily_revenue_result(spark, target)
+
+
+def stream_transaction_dedupe(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Transaction rows kept by a seven-day memory of transaction IDs."""
+    target = target or new_work_dir(spark, "txn-dedupe")
+    _run_twice(lambda: sales_streams.dedupe_transactions(_sales_stream(spark, source_dir), target,
+                                                         f"{target}/_checkpoint"))
+    return sales_streams.deduped_transactions(spark, target)
+
+
+def transaction_status_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Latest known status per transaction, merged batch by batch."""
+    target = target or new_work_dir(spark, "txn-status")
+    _run_twice(lambda: sales_streams.status_upsert(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint"))
+    return sales_streams.status_table(spark, target)
+
+
+def stream_customer_running_spend(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Running sales count and spend per customer over the sales stream."""
+    target = target or new_work_dir(spark, "running-spend")
+    _run_twice(lambda: sales_streams.running_spend(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint"))
+    return sales_streams.running_spend_result(spark, target)
+
+
+def stream_review_appends(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Apply submitted reviews to the catalog as they arrive; one snapshot per batch."""
+    target = target or new_work_dir(spark, "review-stream")
+    base = _catalog(spark, source_dir)
+    _run_twice(lambda: review_streams.append_review_stream(
+        read_feed_stream(spark, feed_path(source_dir, "new_reviews"), "new_reviews"), base, target,
+        f"{target}/_checkpoint"))
+    final = review_streams.latest_snapshot(spark, base, f"{target}/snapshots")
+    return catalog.review_positions(final)
+
+
+def review_counts_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submitted reviews per product in 24-hour windows sliding every hour."""
+    return review_streams.review_counts_sliding(load_new_reviews(spark, source_dir))

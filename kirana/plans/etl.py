@@ -78,8 +78,16 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
     A re-sent transaction (same ID, other status or arrival time) stays a separate row.
     """
-    t = dedupe_rows(nulled_feed(raw))
-    parsed = t.select(
+    return parse_sales(dedupe_rows(nulled_feed(raw)))
+
+
+def parse_sales(nulled: DataFrame) -> DataFrame:
+    """Typed sales from token-nulled raw rows: parsed date and numbers, required keys, subtotal.
+
+    Used by the batch cleaning (after deduplication) and by the streaming jobs
+    (after their stateful deduplication).
+    """
+    parsed = nulled.select(
         "transaction_id",
         F.col("customer_id").alias("source_customer_id"),
         F.col("product_id").alias("source_product_id"),
