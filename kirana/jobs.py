@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.plans import catalog, customers, etl, exports, load, profiling, reports, trends
+from kirana.plans import baskets, catalog, customers, etl, exports, learning, load, profiling, reports, trends
 from kirana.operators.keys import require_unique
 from kirana.session import new_work_dir
 from kirana.sources import tables
@@ -499,3 +499,42 @@ def stream_review_appends(spark: SparkSession, source_dir: str, target: str | No
 def review_counts_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Submitted reviews per product in 24-hour windows sliding every hour."""
     return review_streams.review_counts_sliding(load_new_reviews(spark, source_dir))
+
+
+# --- baskets and learned jobs ------------------------------------------------------------
+
+def basket_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least three orders."""
+    return baskets.basket_pair_counts(model(spark, source_dir).items, 3)
+
+
+def similar_products_by_copurchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's five most similar products by Jaccard similarity of their orders."""
+    return baskets.similar_products(model(spark, source_dir).items, 2, 5)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets bought together in at least 1% of orders (FP-Growth)."""
+    return baskets.frequent_itemsets(model(spark, source_dir).items, 0.01)
+
+
+def review_rating_from_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star ratings predicted from comment text for the submitted reviews."""
+    return learning.review_rating_from_text(_catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordering customers grouped into four spending-behaviour segments (k-means)."""
+    return learning.customer_segments(_orders(spark, source_dir), 4)
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per category forecast for the three months after the sales history."""
+    m = model(spark, source_dir)
+    return learning.monthly_demand_forecast(m.items, m.products, 3)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five recommended products per customer from all customers' purchases (ALS)."""
+    m = model(spark, source_dir)
+    return learning.product_recommendations(m.items, m.products, m.customers, 5)
