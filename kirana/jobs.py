@@ -65,21 +65,31 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- sales reports ------------------------------------------------------------------
 
+def _lines(spark: SparkSession, source_dir: str):
+    """Validated cleaned customers and products, orders as customer-days, and key-free order lines."""
+    feeds = load_feeds(spark, source_dir)
+    cust = etl.clean_customers(feeds.customers)
+    prods = etl.clean_products(feeds.products)
+    etl.validate_sources(cust, prods)
+    sales = etl.clean_sales(feeds.sales)
+    return cust, prods, etl.customer_days(sales, cust), etl.order_lines(sales, cust, prods)
+
+
 def customer_purchase_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat customers above a spend threshold, highest spend first."""
-    m = model(spark, source_dir)
-    return reports.customer_purchase_history(m.customers, m.orders, m.items)
+    cust, _, days, lines = _lines(spark, source_dir)
+    return reports.customer_purchase_history(cust, days, lines, order_key="order_date")
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category revenue above a threshold, highest first."""
-    m = model(spark, source_dir)
-    return reports.category_sales(m.products, m.items)
+    _, prods, _, lines = _lines(spark, source_dir)
+    return reports.category_sales(prods, lines, product_key="source_product_id")
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders and revenue of 2024 with the running total."""
-    return reports.monthly_sales_trend(model(spark, source_dir).orders, year=2024)
+    return reports.monthly_sales_trend(_orders(spark, source_dir), year=2024)
 
 
 # --- product catalog ----------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,9 +54,12 @@ def test_stratified_sample_is_repeatable_and_within_bounds(spark, data_root):
     a = jobs.stratified_sample_sales(spark, d)
     rows = a.collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, jobs.stratified_sample_sales(spark, d).collect()))
-    assert len({(r["transaction_id"], r["received_at"], r["status"]) for r in rows}) <= len(rows)
     feeds = load_feeds(spark, d)
     sales = etl.clean_sales(feeds.sales)
+    cols = [c for c in a.columns if c != "stratum"]
+    available = Counter(tuple(r) for r in sales.select(*cols).collect())
+    for row, n in Counter(tuple(r[c] for c in cols) for r in rows).items():
+        assert n <= available[row]
     strata = etl.clean_products(feeds.products).groupBy("source_product_id").agg(F.min("category").alias("s"))
     sizes = {r["s"]: r["n"] for r in sales.join(strata, "source_product_id", "left")
              .groupBy(F.coalesce("s", F.lit("Unmatched")).alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
