@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kirana.llm import repeats
 from kirana.llm.words import hashed_words, parts, split_words, window_hashes
@@ -51,13 +52,14 @@ def remove_repeated_lines(documents: DataFrame, size: int = WINDOW, id_column: s
     """Each document without the lines of windows that occurred earlier.
 
     A window is ``size`` consecutive lines of one document that are not empty; its occurrences are ordered by document
-    id and position, and all but the first lose their lines. Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text
-    given, to tell rows apart that share an id), ``n_lines``, ``n_removed`` and ``text``, one row for each row given;
-    other columns are not read. A text that loses nothing is returned as it is, a null as null; else the kept lines are
+    id and position, and all but the first lose their lines. Returns every column of ``documents`` with
+    the text cut, and ``n_lines`` and ``n_removed``, one row for each row given; columns that are named like these two are
+    replaced. A text that loses nothing is returned as it is, a null as null; else the kept lines are
     joined by single line ends. Texts of fewer than ``size`` lines have no window and stay. A document with a null id
     is kept whole and removes nothing elsewhere. Rows equal in id and text count as one document, so both stay.
     """
-    documents = repeats.identified(documents, id_column, text_column)
+    given = documents.drop("n_lines", "n_removed")
+    documents = repeats.identified(given, id_column, text_column, row=True)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text", BATCH_BYTES):
@@ -68,8 +70,9 @@ def remove_repeated_lines(documents: DataFrame, size: int = WINDOW, id_column: s
                 gone = repeats.covered(batch["spans"][int(i)].as_py(), len(lines), size)
                 removed[i] = gone.sum()
                 texts[i] = "\n".join(x for x, g in zip(lines, gone.tolist()) if not g)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(counts, pa.int64()), pa.array(removed), pa.array(texts, pa.string())],
-                                             names=["doc_id", "text_hash", "n_lines", "n_removed", "text"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed)],
+                                             names=["row", "text", "n_lines", "n_removed"])
 
-    return repeats.with_spans(documents, repeated_line_windows(documents, size)) \
-        .mapInArrow(keep, "doc_id long, text_hash long, n_lines long, n_removed long, text string")
+    marked = repeats.with_spans(documents, repeated_line_windows(documents, size)).select("text", "doc_id", "text_hash", "spans", "row")
+    kept = marked.mapInArrow(keep, marked.select("row", "text").schema.add("n_lines", "long").add("n_removed", "long"))
+    return kept.select(*[F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in given.columns], "n_lines", "n_removed")

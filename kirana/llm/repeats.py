@@ -23,10 +23,12 @@ SPANS = "doc_id long, text_hash long, start long, windows long"
 MERGE_WINDOWS = 2_000_000
 
 
-def identified(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` and ``text_hash``; the hash tells rows apart that share an id."""
+def identified(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", row: bool = False) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_hash``, which tells rows apart that share an id; with ``row`` also a struct of all
+    columns but the text."""
+    others = [F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_column]).alias("row")] if row else []
     return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
-                            F.xxhash64(F.col(text_column).cast("string")).alias("text_hash"))
+                            F.xxhash64(F.col(text_column).cast("string")).alias("text_hash"), *others)
 
 
 def _first_of_group(columns: list[np.ndarray]) -> np.ndarray:
@@ -124,11 +126,11 @@ def repeated_spans(found: DataFrame, within: bool) -> DataFrame:
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """``identified`` documents with ``spans``, an array of (start, windows), null where nothing repeats."""
+    """All columns of ``identified`` documents with ``spans``, an array of (start, windows), null where nothing repeats."""
     each = spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     a, b = documents.alias("a"), each.alias("b")
     return a.join(b, F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.text_hash") == F.col("b.text_hash")), "left") \
-        .select("a.doc_id", "a.text", "a.text_hash", "b.spans")
+        .select("a.*", "b.spans")
 
 
 def covered(spans: list[dict] | None, length: int, size: int) -> np.ndarray:

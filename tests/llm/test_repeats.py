@@ -64,8 +64,9 @@ def test_lines_match_brute_force(spark):
     want = []
     for (i, t, *_), x in zip(rows, lines):
         gone = {k for at in range(len(x) - 2) if i is not None and first[tuple(x[at : at + 3])] != (i, hashes[i, t], at) for k in range(at, at + 3)}
-        want.append((i, hashes[i, t], len(x), len(gone), "\n".join(y for k, y in enumerate(x) if k not in gone) if gone else t))
-    got = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+        want.append((i, "\n".join(y for k, y in enumerate(x) if k not in gone) if gone else t, None, len(x), len(gone)))
+    table = spark.createDataFrame([(*r[:2], None, 5) for r in rows], "doc_id long, text string, row string, n_removed int")
+    got = remove_repeated_lines(table.repartition(3)).collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
