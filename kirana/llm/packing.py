@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kirana.llm.tokens import encoder
 from kirana.llm.words import parts
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 19
 #: Documents considered for one bin at a time; bounds the work of each choice.
 POOL = 2048
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

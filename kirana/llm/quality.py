@@ -18,7 +18,7 @@ CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",", b"!?", b"#$
 _CLASS = np.array([np.isin(np.arange(256), list(c)) for c in CLASSES])
 FEATURES = len(CLASSES) + 9
 #: The classifier learns from at most this many documents and bytes of text.
-TRAINING_ROWS, TRAINING_BYTES = 20_000, 128 << 20
+TRAINING_ROWS, TRAINING_BYTES = 8_000, 32 << 20
 
 
 def statistics(texts: pa.Array) -> np.ndarray:

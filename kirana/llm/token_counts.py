@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kirana.llm.tokens import encoder
 from kirana.llm.words import parts
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 19
 
 
 def length_histogram(documents: DataFrame, tokenizer: str, text_column: str = "text") -> DataFrame:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from kirana.llm.words import BASES, BLANKS, _byte_values, split_words, stretch_hashes
 
 WORD_BPE = "word_bpe_49k.json"
-#: Distinct words remembered by one worker, some 100 MB.
-MOST_WORDS = 2_000_000
+#: Distinct words remembered by one worker, some 20 MB.
+MOST_WORDS = 500_000
 #: Punctuation that always starts a new token after a letter.
 _MARKS = b".,!?:;#$%&*"
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
