@@ -38,28 +38,37 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """base^0.. and the inverses' powers, modulo 2^64."""
-    out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(length, b, np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
-    return out[0], out[1]
+@lru_cache(maxsize=32)
+def _steps(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to 1023 of the base, and of its 1024th power."""
+    low, high = np.full(1024, base, np.uint64), np.full(1024, pow(base, 1024, 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.accumulate(low), np.multiply.accumulate(high)
 
 
-def powers(base: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least ``length`` powers; few sizes, so that batches share them."""
-    return _powers(base, 1 << max(16, int(length).bit_length()))
+def rising_powers(base: int, length: int) -> np.ndarray:
+    """base^0 to base^(length - 1), modulo 2^64."""
+    low, high = _steps(base)
+    blocks = -(-length // 1024)
+    top = high[:blocks]
+    if blocks > 1024:
+        top = np.concatenate([high * np.uint64(pow(base, k << 20, 1 << 64)) for k in range(-(-blocks // 1024))])[:blocks]
+    return (top[:, None] * low).ravel()[:length]
+
+
+def powers_at(base: int, at: np.ndarray, length: int) -> np.ndarray:
+    """base^at for places below ``length``, without a table of that length where 2^20 places are enough."""
+    if length > 1 << 20:
+        return rising_powers(base, length)[at]
+    low, high = _steps(base)
+    return high[at >> 10] * low[at & 1023]
 
 
 def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for each pair of bounds; equal stretches hash alike wherever they stand."""
-    up, down = powers(base, len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum(values * rising_powers(base, len(values)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers_at(pow(base, -1, 1 << 64), starts, len(values) + 1))
 
 
 @lru_cache(maxsize=16)
