@@ -43,8 +43,3 @@ def is_ambiguous_day_month(c: str | Column) -> Column:
     b = F.regexp_extract(c, pattern, 2).try_cast("int")
     sep_ok = c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$") | c.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
     return F.coalesce(sep_ok & a.between(1, 12) & b.between(1, 12) & (a != b), F.lit(False))
-
-
-def month_start(c: str | Column) -> Column:
-    """First day of the date's month, as a date."""
-    return F.trunc(_col(c), "month")

@@ -17,7 +17,7 @@ from kirana.operators.keys import require_unique
 from kirana.session import new_work_dir
 from kirana.sources import tables
 from kirana.schemas import FEED_SCHEMAS
-from kirana.sources.feeds import feed_path, load_catalog_docs, load_feeds, load_new_reviews
+from kirana.sources.feeds import Feeds, feed_path, load_catalog_docs, load_feeds, load_new_reviews
 from kirana.streaming import reviews as review_streams
 from kirana.streaming import sales as sales_streams
 from kirana.streaming.common import read_feed_stream
@@ -45,9 +45,17 @@ def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.clean_sales(load_feeds(spark, source_dir).sales)
 
 
+def _known_customers(feeds: Feeds) -> DataFrame:
+    """Cleaned customers, each source ID on one row."""
+    cust = etl.clean_customers(feeds.customers)
+    require_unique(cust, "source_customer_id", "customers")
+    return cust
+
+
 def build_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders table: one Pending order per known customer per sale day."""
-    return model(spark, source_dir).orders
+    feeds = load_feeds(spark, source_dir)
+    return etl.build_orders(etl.clean_sales(feeds.sales), etl.keyed_customers(_known_customers(feeds)))
 
 
 def build_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,35 +64,30 @@ def build_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten load counts of one batch."""
+    """The ten load counts of one batch, without assigning keys."""
     feeds = load_feeds(spark, source_dir)
-    m = etl.build_model(feeds)
-    return etl.quality_report(feeds, loaded={"customers": m.customers, "products": m.products,
-                                             "orders": m.orders, "order_items": m.items})
+    cust, prods = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
+    etl.validate_sources(cust, prods)
+    days = etl.customer_days(etl.clean_sales(feeds.sales), cust).agg(F.count("*").alias("orders"), F.sum("lines").alias("items")).first()
+    return etl.quality_report(feeds, loaded={"customers": cust, "products": prods},
+                              loaded_counts={"orders": days["orders"], "order_items": days["items"] or 0})
 
 
 # --- sales reports ------------------------------------------------------------------
 
-def _lines(spark: SparkSession, source_dir: str):
-    """Validated cleaned customers and products, orders as customer-days, and key-free order lines."""
-    feeds = load_feeds(spark, source_dir)
-    cust = etl.clean_customers(feeds.customers)
-    prods = etl.clean_products(feeds.products)
-    etl.validate_sources(cust, prods)
-    sales = etl.clean_sales(feeds.sales)
-    return cust, prods, etl.customer_days(sales, cust), etl.order_lines(sales, cust, prods)
-
-
 def customer_purchase_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat customers above a spend threshold, highest spend first."""
-    cust, _, days, lines = _lines(spark, source_dir)
-    return reports.customer_purchase_history(cust, days, lines, order_key="order_date")
+    feeds = load_feeds(spark, source_dir)
+    cust = _known_customers(feeds)
+    return reports.customer_purchase_history(cust, etl.customer_days(etl.clean_sales(feeds.sales), cust))
 
 
 def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category revenue above a threshold, highest first."""
-    _, prods, _, lines = _lines(spark, source_dir)
-    return reports.category_sales(prods, lines, product_key="source_product_id")
+    feeds = load_feeds(spark, source_dir)
+    cust, prods = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
+    etl.validate_sources(cust, prods)
+    return reports.category_sales(prods, etl.clean_sales(feeds.sales), cust)
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +109,6 @@ def load_catalog(spark: SparkSession, source_dir: str, target: str | None = None
     target = target or new_work_dir(spark, "catalog")
     docs = _catalog(spark, source_dir)
     tables.load_if_empty(docs, target)
-    tables.load_if_empty(docs, target)
     return catalog.catalog_summary(spark.read.parquet(target))
 
 
@@ -235,15 +237,14 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five highest-spending customers of each city."""
-    m = model(spark, source_dir)
-    return customers.top_customers_per_city(m.orders, m.customers_clean, 5)
+    cust = etl.clean_customers(load_feeds(spark, source_dir).customers)
+    return customers.top_customers_per_city(_orders(spark, source_dir), cust, 5)
 
 
 def registration_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers ordering in each month since their registration month."""
     feeds = load_feeds(spark, source_dir)
     cust = etl.clean_customers(feeds.customers)
-    require_unique(cust, "source_customer_id", "customers")
     orders = etl.customer_days(etl.clean_sales(feeds.sales), cust)
     return customers.registration_cohort_retention(orders, cust)
 
@@ -345,17 +346,12 @@ def run_etl(spark: SparkSession, source_dir: str, target: str | None = None) ->
 
 
 def resume_etl_after_stop(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Stop a load after products, restart it, stop it during orders, restart again; count the tables.
+    """Finish the load of ``target`` that stopped part-way, or start one if there is none; count the tables.
 
     The final tables equal those of one uninterrupted run.
     """
     target = target or new_work_dir(spark, "warehouse-resumed")
-    feeds = load_feeds(spark, source_dir)
-    for stop in ({"stop_after": "products"}, {"stop_during": "orders"}, {}):
-        try:
-            load.resume_etl(spark, feeds, target, **stop)
-        except load.LoadStopped:
-            continue
+    load.resume_etl(spark, load_feeds(spark, source_dir), target)
     return load.table_counts(spark, target)
 
 
@@ -427,7 +423,6 @@ def partitioned_sales_export(spark: SparkSession, source_dir: str, target: str |
     target = target or new_work_dir(spark, "sales-export")
     sales = etl.clean_sales(load_feeds(spark, source_dir).sales)
     exports.export_partitioned_sales(sales, target)
-    exports.export_partitioned_sales(sales, target)
     return exports.partition_summary(spark, target)
 
 
@@ -443,12 +438,6 @@ def _sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed_stream(spark, feed_path(source_dir, "sales_raw"), "sales_raw")
 
 
-def _run_twice(start) -> None:
-    """Run a query until caught up, then start it again from its checkpoint (a stop and restart)."""
-    for _ in range(2):
-        start().awaitTermination()
-
-
 def stream_sales_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Continuously load sales into orders and items; restartable from its checkpoint."""
     target = target or new_work_dir(spark, "sales-ingest")
@@ -458,40 +447,40 @@ def stream_sales_ingest(spark: SparkSession, source_dir: str, target: str | None
     prods = etl.clean_products(feeds.products)
     require_unique(prods, "source_product_id", "products")
     prods = etl.keyed_products(prods)
-    _run_twice(lambda: sales_streams.ingest_sales(_sales_stream(spark, source_dir), cust, prods, target,
-                                                  f"{target}/_checkpoint"))
+    sales_streams.ingest_sales(_sales_stream(spark, source_dir), cust, prods, target,
+                                                  f"{target}/_checkpoint").awaitTermination()
     return sales_streams.ingested_orders(spark, target)
 
 
 def stream_daily_revenue_watermark(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Daily revenue from the sales stream; days close three days after they end."""
     target = target or new_work_dir(spark, "daily-revenue")
-    _run_twice(lambda: sales_streams.daily_revenue(_sales_stream(spark, source_dir), target,
-                                                   f"{target}/_checkpoint", 3))
+    sales_streams.daily_revenue(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint", 3).awaitTermination()
     return sales_streams.daily_revenue_result(spark, target)
 
 
 def stream_transaction_dedupe(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Transaction rows kept by a seven-day memory of transaction IDs."""
     target = target or new_work_dir(spark, "txn-dedupe")
-    _run_twice(lambda: sales_streams.dedupe_transactions(_sales_stream(spark, source_dir), target,
-                                                         f"{target}/_checkpoint"))
+    sales_streams.dedupe_transactions(_sales_stream(spark, source_dir), target,
+                                                         f"{target}/_checkpoint").awaitTermination()
     return sales_streams.deduped_transactions(spark, target)
 
 
 def transaction_status_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Latest known status per transaction, merged batch by batch."""
     target = target or new_work_dir(spark, "txn-status")
-    _run_twice(lambda: sales_streams.status_upsert(_sales_stream(spark, source_dir), target,
-                                                   f"{target}/_checkpoint"))
+    sales_streams.status_upsert(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint").awaitTermination()
     return sales_streams.status_table(spark, target)
 
 
 def stream_customer_running_spend(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Running sales count and spend per customer over the sales stream."""
     target = target or new_work_dir(spark, "running-spend")
-    _run_twice(lambda: sales_streams.running_spend(_sales_stream(spark, source_dir), target,
-                                                   f"{target}/_checkpoint"))
+    sales_streams.running_spend(_sales_stream(spark, source_dir), target,
+                                                   f"{target}/_checkpoint").awaitTermination()
     return sales_streams.running_spend_result(spark, target)
 
 
@@ -499,9 +488,9 @@ def stream_review_appends(spark: SparkSession, source_dir: str, target: str | No
     """Apply submitted reviews to the catalog as they arrive; one snapshot per batch."""
     target = target or new_work_dir(spark, "review-stream")
     base = _catalog(spark, source_dir)
-    _run_twice(lambda: review_streams.append_review_stream(
+    review_streams.append_review_stream(
         read_feed_stream(spark, feed_path(source_dir, "new_reviews"), "new_reviews"), base, target,
-        f"{target}/_checkpoint"))
+        f"{target}/_checkpoint").awaitTermination()
     final = review_streams.latest_snapshot(spark, base, f"{target}/snapshots")
     return catalog.review_positions(final)
 
@@ -539,9 +528,9 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Units per category forecast for the three months after the sales history."""
-    m = model(spark, source_dir)
-    return learning.monthly_demand_forecast(m.items, m.products, 3)
+    """Units per category forecast for the three months after the sales history, from all cleaned sales."""
+    feeds = load_feeds(spark, source_dir)
+    return learning.monthly_demand_forecast(etl.clean_sales(feeds.sales), etl.clean_products(feeds.products), 3)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:

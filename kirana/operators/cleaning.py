@@ -34,21 +34,6 @@ def count_duplicates(df: DataFrame) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))
 
 
-def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop a row if any listed column is NULL."""
-    return df.dropna(how="any", subset=columns)
-
-
-def blank_to_null(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Turn empty strings into NULL (white space is not blank)."""
-    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in columns})
-
-
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """Replace NULLs by constants per column."""
-    return df.fillna(values)
-
-
 def impute_median(df: DataFrame, column: str, scale: int = 2) -> DataFrame:
     """Fill NULLs of ``column`` with the exact median of its non-null values.
 

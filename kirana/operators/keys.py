@@ -33,34 +33,6 @@ def require_unique(df: DataFrame, key: str, what: str) -> None:
         raise DuplicateSourceKeyError(f"{what}: source IDs on more than one cleaned row: {sample}")
 
 
-def lookup_natural_key(df: DataFrame, key_map: DataFrame, on: str | list[str]) -> DataFrame:
-    """Left join that attaches generated IDs by a natural key (SQL NULL semantics: NULL never matches)."""
-    return df.join(key_map, on, "left")
-
-
-def remap_foreign_keys(fact: DataFrame, mappings: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Translate source IDs to surrogate keys with left joins.
-
-    Each mapping is ``(fact_column, key_map, key_map_source_column, key_map_id_column)``;
-    an unmatched or NULL source ID gives a NULL key.
-    """
-    out = fact
-    for fact_col, key_map, src_col, id_col in mappings:
-        km = key_map.select(F.col(src_col).alias("_src"), F.col(id_col).alias(id_col))
-        out = out.join(km, out[fact_col] == km["_src"], "left").drop("_src")
-    return out
-
-
-def drop_orphans(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
-    """Child rows whose key exists in the parent (a semi join)."""
-    return child.join(parent.select(*on), on, "left_semi")
-
-
-def orphans(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
-    """Child rows whose key is absent from the parent (an anti join)."""
-    return child.join(parent.select(*on), on, "left_anti")
-
-
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     """One-row count: rows with a NULL key plus surplus rows of repeated keys."""
     return df.agg(

@@ -8,23 +8,6 @@ from pyspark.sql import functions as F
 from kirana.schemas import REVIEW
 
 
-def unnest_array(df: DataFrame, column: str, alias: str = "element", position: str | None = None) -> DataFrame:
-    """One row per element; empty and NULL arrays give no rows (``explode``, not ``explode_outer``).
-
-    With ``position``, the 1-based array position is kept too.
-    """
-    rest = [c for c in df.columns if c != column]
-    if position:
-        return df.select(*rest, F.posexplode(column).alias(position, alias)).withColumn(
-            position, (F.col(position) + 1).cast("int"))
-    return df.select(*rest, F.explode(column).alias(alias))
-
-
-def nested_field(path: str) -> Column:
-    """A field of an embedded record by dotted path, e.g. ``review.rating``."""
-    return F.col(path)
-
-
 def review_element(user_id: Column, rating: Column, comment: Column, when: Column) -> Column:
     """A review element in the stored shape: the submitter as ``user_id``, no username, date text."""
     return F.struct(
@@ -36,12 +19,6 @@ def review_element(user_id: Column, rating: Column, comment: Column, when: Colum
     ).cast(REVIEW)
 
 
-def append_to_array(df: DataFrame, condition: Column, column: str, element: Column) -> DataFrame:
-    """Append ``element`` to ``column`` on rows matching ``condition``; a NULL array counts as empty."""
-    current = F.coalesce(F.col(column), F.array().cast(df.schema[column].dataType))
-    return df.withColumn(column, F.when(condition, F.array_append(current, element)).otherwise(F.col(column)))
-
-
 def grouped_new_reviews(new_reviews: DataFrame, key: str = "product_id", distinct: bool = False) -> DataFrame:
     """Submitted reviews as one sorted array of review elements per product.
 
@@ -70,4 +47,3 @@ def reviews_position_rows(catalog: DataFrame) -> DataFrame:
     return (catalog.select("product_id", F.posexplode("reviews").alias("pos", "r"))
             .select("product_id", (F.col("pos") + 1).cast("int").alias("position"),
                     "r.user_id", "r.username", "r.rating", "r.comment", "r.date"))
-

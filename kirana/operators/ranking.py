@@ -156,7 +156,10 @@ def top_k_with_ties(df: DataFrame, group_cols: list[str], value: str, k: int, ra
            .where(F.col("_grn") == k)
            .select(*group_cols, F.col(value).alias("_kth"), F.lit(True).alias("_full")))
     if group_cols:
-        joined = df.join(kth, group_cols, "left")
+        # A group may be NULL, and only its best rows may reach the last window.
+        kth = kth.select(*[F.col(c).alias(f"_k_{c}") for c in group_cols], "_kth", "_full")
+        same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group_cols]
+        joined = df.join(kth, same, "left").drop(*[f"_k_{c}" for c in group_cols])
     else:
         # At most one row: the k-th value overall, used as a literal.
         row = kth.first()

@@ -27,7 +27,7 @@ def customer_lifetime_summary(orders: DataFrame) -> DataFrame:
     return (orders.groupBy("source_customer_id")
             .agg(F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
                  F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("total_spent"))
-            .withColumn("avg_order_value", (F.col("total_spent") / F.col("orders")).cast("double")))
+            .withColumn("avg_order_value", F.col("total_spent").cast("double") / F.col("orders")))
 
 
 def churn_candidates(orders: DataFrame, min_orders: int = 3, inactive_days: int = 90) -> DataFrame:
@@ -161,4 +161,4 @@ def cancelled_revenue_share(sales: DataFrame, customers: DataFrame, voided=("Can
                 F.coalesce(F.sum(F.when(is_void, F.col("subtotal"))), F.lit(0)).cast(MONEY).alias("voided")))
     known = customers.select("source_customer_id").distinct()
     return (per.join(known, "source_customer_id", "left_semi")
-            .withColumn("share", F.when(F.col("total") != 0, (F.col("voided") / F.col("total")).cast("double"))))
+            .withColumn("share", F.when(F.col("total") != 0, F.col("voided").cast("double") / F.col("total").cast("double"))))

@@ -164,22 +164,6 @@ def build_order_items(sales: DataFrame, orders: DataFrame, products_keyed: DataF
         "quantity", "unit_price", "subtotal")
 
 
-def order_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Items without surrogate keys: each cleaned sale of a known customer, with its order day.
-
-    ``source_product_id`` is kept when some cleaned product has it, else NULL.
-    Reports that group by source IDs use these lines and skip key assignment; an
-    order is one customer-day, so distinct (customer, order_date) pairs are orders.
-    """
-    days = customer_days(sales, customers).select("source_customer_id", F.col("order_date").alias("transaction_date"))
-    lines = sales.join(days, ["source_customer_id", "transaction_date"], "inner")
-    prods = products.select(F.col("source_product_id").alias("_sp")).distinct()
-    return (lines.join(prods, lines["source_product_id"] == prods["_sp"], "left")
-            .select("transaction_id", "source_customer_id", F.col("transaction_date").alias("order_date"),
-                    F.col("_sp").alias("source_product_id"), "quantity", "unit_price", "subtotal", "status",
-                    "received_at"))
-
-
 @dataclass(frozen=True)
 class Model:
     """The cleaned feeds and the four loaded tables of one batch, as lazy DataFrames."""

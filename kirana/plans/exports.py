@@ -19,10 +19,10 @@ def export_partitioned_sales(sales: DataFrame, target: str) -> None:
 
     Dynamic partition overwrite replaces only the partitions present in
     ``sales``; other partitions of the folder stay as they are. Rows are
-    clustered by partition before writing, so each task writes few files.
+    clustered by partition before writing, and a large month is spread over several tasks.
     """
     out = (sales.withColumn("year", F.year("transaction_date")).withColumn("month", F.month("transaction_date"))
-           .repartition("year", "month"))
+           .hint("rebalance", "year", "month"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(target))
 
@@ -35,7 +35,7 @@ def partition_summary(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_order_merge(spark: SparkSession, feeds: Feeds, target: str,
-                            cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+                            cutoff: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Load sales received before ``cutoff``, then merge later arrivals into the orders.
 
     Existing orders keep their IDs; customer-days first seen after the cutoff get
@@ -44,8 +44,9 @@ def incremental_order_merge(spark: SparkSession, feeds: Feeds, target: str,
     each side suffices. Writes the first orders, the merged orders and the items
     of both loads below ``target``; returns the merged orders.
     """
-    customers = etl.keyed_customers(etl.clean_customers(feeds.customers))
-    products = etl.keyed_products(etl.clean_products(feeds.products))
+    customers, products = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
+    etl.validate_sources(customers, products)
+    customers, products = etl.keyed_customers(customers), etl.keyed_products(products)
     before = F.col("received_at") < F.lit(cutoff)
     first_sales = etl.clean_sales(feeds.sales.where(before))
     first_orders = etl.build_orders(first_sales, customers)

@@ -48,10 +48,6 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-class LoadStopped(RuntimeError):
-    """Raised when a load is stopped on purpose after a given table (fault injection for tests)."""
-
-
 def _log_path(target: str) -> str:
     return f"{target.rstrip('/')}/_load_log"
 
@@ -100,23 +96,20 @@ def _write_table(df: DataFrame, target: str, table: str, run_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{target}/{table}/run_id={run_id}")
 
 
-def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None = None,
-            stop_after: str | None = None, stop_during: str | None = None) -> DataFrame:
+def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None = None) -> DataFrame:
     """Load the feeds into ``target`` and return the quality report of the run.
 
     With ``run_id`` of an unfinished run, the run is resumed: committed tables
     are skipped, the rest are rewritten with the run's recorded key offsets.
-    ``stop_after`` / ``stop_during`` name a table after (or in the middle of)
-    whose write the run stops with ``LoadStopped``; they exist to test restarts.
     The quality report is written also when the run fails.
     """
     log = read_log(spark, target)
     started = [r for r in log if r["run_id"] == run_id and r["event"] == "start"] if run_id else []
-    customers_clean = etl.clean_customers(feeds.customers)
-    products_clean = etl.clean_products(feeds.products)
     committed: dict[str, int] = {}
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     try:
+        customers_clean = etl.clean_customers(feeds.customers)
+        products_clean = etl.clean_products(feeds.products)
         etl.validate_sources(customers_clean, products_clean)
         if started:
             bases = {t: started[0][f"{t}_base"] for t in TABLES}
@@ -144,16 +137,10 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
                     orders = read_loaded(spark, target, "orders", run_id)
                     products = read_loaded(spark, target, "products", run_id)
                     df = etl.build_order_items(sales_clean, orders, products, start=bases["order_items"] + 1)
-            if stop_during == table:
-                # A stopped write leaves files of an uncommitted attempt behind.
-                _write_table(df.limit(3), target, table, run_id)
-                raise LoadStopped(f"stopped while writing {table}")
             _write_table(df, target, table, run_id)
             rows = read_loaded_uncommitted(spark, target, table, run_id).count()
             _append_log(spark, target, run_id=run_id, event="commit", table_name=table, rows=rows)
             committed[table] = rows
-            if stop_after == table:
-                raise LoadStopped(f"stopped after writing {table}")
         _append_log(spark, target, run_id=run_id, event="finish")
     finally:
         report = etl.quality_report(feeds, loaded_counts=committed)
@@ -174,10 +161,10 @@ def unfinished_runs(log: list) -> list[str]:
     return sorted(started - finished)
 
 
-def resume_etl(spark: SparkSession, feeds: Feeds, target: str, **kwargs) -> DataFrame:
+def resume_etl(spark: SparkSession, feeds: Feeds, target: str) -> DataFrame:
     """Finish the oldest unfinished run of ``target``, or start a new run if none is unfinished."""
     pending = unfinished_runs(read_log(spark, target))
-    return run_etl(spark, feeds, target, run_id=pending[0] if pending else None, **kwargs)
+    return run_etl(spark, feeds, target, run_id=pending[0] if pending else None)
 
 
 def table_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -43,7 +43,7 @@ def daily_revenue_moving_average(orders: DataFrame, days: int = 7) -> DataFrame:
     # One row per calendar day of the span reaches this window.
     w = Window.orderBy("day").rowsBetween(-(days - 1), 0)
     return (filled.withColumn("revenue_7d", F.sum("revenue").over(w).cast(MONEY))
-            .withColumn("avg_7d", (F.col("revenue_7d") / F.lit(days)).cast("double")))
+            .withColumn("avg_7d", F.col("revenue_7d").cast("double") / F.lit(days)))
 
 
 def month_over_month_growth(orders: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def month_over_month_growth(orders: DataFrame) -> DataFrame:
     prev = F.lag("revenue").over(Window.orderBy("month"))
     return (filled.withColumn("prev_revenue", prev.cast(MONEY))
             .withColumn("growth", F.when(F.col("prev_revenue") != 0,
-                                         ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
-                                         .cast("double"))))
+                                         (F.col("revenue") - F.col("prev_revenue")).cast("double")
+                                         / F.col("prev_revenue").cast("double"))))
 
 
 def median_order_value_by_month(orders: DataFrame) -> DataFrame:
@@ -73,13 +73,6 @@ def median_order_value_by_month(orders: DataFrame) -> DataFrame:
                     F.col("min_amount").cast("decimal(18,2)"), F.col("max_amount").cast("decimal(18,2)")))
 
 
-def item_categories(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Items that have a product, with the product's category and the order month."""
-    return (items.where(F.col("product_id").isNotNull())
-            .join(products.select("product_id", "category"), "product_id", "inner")
-            .withColumn("month", F.trunc("order_date", "month")))
-
-
 def _per_product_month(items: DataFrame, products: DataFrame, where: Column | None = None) -> DataFrame:
     """Item revenue and count per (category, month), summed per product first to absorb hot products."""
     base = items.where(F.col("product_id").isNotNull())
@@ -166,7 +159,7 @@ def price_deviation_by_product(sales: DataFrame, products: DataFrame) -> DataFra
                  .groupBy("source_product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n")))
     joined = per_price.join(products.select("source_product_id", F.col("price").alias("list_price")),
                             "source_product_id", "inner")
-    disc = ((F.col("list_price") - F.col("unit_price")).cast("double") / F.col("list_price").cast("double"))
+    disc = F.try_divide((F.col("list_price") - F.col("unit_price")).cast("double"), F.col("list_price").cast("double"))
     return (joined.groupBy("source_product_id", "list_price")
             .agg(F.sum("_n").cast("long").alias("sales"),
                  F.min("unit_price").alias("min_unit_price"), F.max("unit_price").alias("max_unit_price"),

@@ -39,20 +39,6 @@ def holds_rows(spark: SparkSession, path: str) -> bool:
     return df is not None and not df.isEmpty()
 
 
-def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Chosen columns of a loaded table; column pruning reaches the Parquet scan."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a Parquet table, creating it if absent."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new snapshot folder; fails if the folder exists."""
     df.write.mode("errorifexists").parquet(path)

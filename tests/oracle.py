@@ -23,9 +23,9 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -40,7 +40,7 @@ def normalize(rows) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
@@ -52,6 +52,6 @@ def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
         assert len(x) == len(y), f"row {i}: widths differ {x} vs {y}"
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), f"row {i}: {x} != {y}"
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-12), f"row {i}: {x} != {y}"
             else:
                 assert u == v, f"row {i}: {x} != {y}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana import jobs
 from kirana.operators.keys import DuplicateSourceKeyError
-from kirana.plans import etl
+from kirana.plans import etl, learning, load, reports, trends
 from kirana.sources.feeds import load_feeds
 
 
@@ -95,11 +95,55 @@ def test_dense_keys_do_not_depend_on_partitioning(spark, small_dir):
     assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
-def test_resume_after_stop_equals_one_run(spark, small_dir):
-    counts = {r["table_name"]: r["row_count"] for r in jobs.resume_etl_after_stop(spark, small_dir).collect()}
-    report = {r["metric"]: r["value"] for r in jobs.quality_report(spark, small_dir).collect()}
-    assert counts == {"customers": report["Customers loaded"], "products": report["Products loaded"],
-                      "orders": report["Orders loaded"], "order_items": report["Order items loaded"]}
+@pytest.mark.parametrize("table", ["customers", "orders"])
+def test_load_stopped_from_outside_ends_like_one_run(spark, small_dir, tmp_path, monkeypatch, table):
+    feeds, write = load_feeds(spark, small_dir), load._write_table
+
+    def stopped(df, target, name, run_id):
+        write(df.limit(2) if name == table else df, target, name, run_id)
+        if name == table:
+            raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "_write_table", stopped)
+        with pytest.raises(InterruptedError):
+            load.run_etl(spark, feeds, f"{tmp_path}/stopped")
+    jobs.resume_etl_after_stop(spark, small_dir, f"{tmp_path}/stopped")
+    load.run_etl(spark, feeds, f"{tmp_path}/whole")
+    for name in load.TABLES:
+        a, b = (load.read_loaded(spark, f"{tmp_path}/{t}", name) for t in ("stopped", "whole"))
+        assert a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()
+
+
+def test_forecast_history_holds_all_cleaned_sales(spark, small_dir):
+    feeds = load_feeds(spark, small_dir)
+    sales, products = etl.clean_sales(feeds.sales), etl.clean_products(feeds.products)
+    known = sales.join(products.select("source_product_id"), "source_product_id", "left_semi")
+    units = learning.monthly_category_units(sales, products).agg(F.sum("units")).first()[0]
+    assert units == known.agg(F.sum("quantity")).first()[0]
+
+
+def test_purchase_history_of_invented_customers(spark):
+    # Made-up customers and orders.
+    customers = spark.createDataFrame([("a", "Ann", "Lee", "a@x"), ("b", "Bo", None, "b@x"), ("c", "Cy", "Ray", "c@x"), ("d", "Di", "Fox", "d@x")],
+                                      "source_customer_id string, first_name string, last_name string, email string")
+    orders = spark.createDataFrame([("a", 3000), ("a", 2001), ("b", 9000), ("b", 1), ("c", 99999), ("d", 2500), ("d", 2500), ("x", 9999), ("x", 9999)],
+                                   "source_customer_id string, total_amount int")
+    got = [tuple(r) for r in reports.customer_purchase_history(customers, orders).collect()]
+    assert got == [(None, "b@x", 2, 9001), ("Ann Lee", "a@x", 2, 5001)]
+
+
+def test_zero_list_price_gives_no_discount(spark):
+    # Made-up prices.
+    sales = spark.createDataFrame([("p", 5.0), ("q", 5.0)], "source_product_id string, unit_price double")
+    products = spark.createDataFrame([("p", 0.0), ("q", 10.0)], "source_product_id string, price double")
+    assert {r.source_product_id: r.avg_discount for r in trends.price_deviation_by_product(sales, products).collect()} == {"p": None, "q": 0.5}
+
+
+def test_jobs_that_need_no_unique_products_run_on_odd_tables(spark, data_root):
+    assert jobs.registration_cohort_retention(spark, os.path.join(data_root, "odd")).count() > 0
+    with pytest.raises(DuplicateSourceKeyError):
+        jobs.incremental_order_merge(spark, os.path.join(data_root, "odd"))
 
 
 def test_audit_finds_no_violations(spark, small_dir):
