@@ -537,3 +537,14 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five recommended products per customer from all customers' purchases (ALS)."""
     m = model(spark, source_dir)
     return learning.product_recommendations(m.items, m.products, m.customers, 5)
+
+
+def review_term_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that at least twenty reviews use, with the mean rating of those reviews."""
+    return catalog.review_term_ratings(_catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+
+
+def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days that each product's stock lasts at the pace of the last ninety days."""
+    feeds = load_feeds(spark, source_dir)
+    return trends.stock_cover(etl.clean_products(feeds.products), etl.clean_sales(feeds.sales))

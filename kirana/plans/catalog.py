@@ -221,3 +221,16 @@ def append_reviews(catalog: DataFrame, new_reviews: DataFrame, idempotent: bool
 def review_positions(catalog: DataFrame) -> DataFrame:
     """Result rows of the append jobs: one row per review element with its 1-based position."""
     return reviews_position_rows(catalog)
+
+
+def review_term_ratings(docs: DataFrame, new_reviews: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Words of review comments with the number of reviews that use them and those reviews' mean rating.
+
+    Words are runs of letters of any script, in lower case; a review counts once for each of its words.
+    """
+    embedded = docs.select(F.explode("reviews").alias("r")).select("r.rating", "r.comment")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower))
+    return (embedded.unionByName(new_reviews.select("rating", "comment"))
+            .select("rating", F.explode(words).alias("word"))
+            .groupBy("word").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
+            .where(F.col("reviews") >= min_reviews))

@@ -215,3 +215,17 @@ def stratified_sample(sales: DataFrame, products: DataFrame, fraction: float = 0
     return joined.where(u < F.lit(fraction)).select(
         "stratum", "transaction_id", "source_customer_id", "source_product_id", "quantity", "unit_price",
         "transaction_date", "subtotal", "received_at")
+
+
+def stock_cover(products: DataFrame, sales: DataFrame, days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at the pace of the last ``days`` days of sales.
+
+    The pace is NULL-free units of all customers up to the latest sale date; a product that did not sell has no cover.
+    """
+    last = sales.agg(F.max("transaction_date")).first()[0]
+    sold = (sales.where(F.col("transaction_date") > F.date_sub(F.lit(last).cast("date"), days))
+            .groupBy("source_product_id").agg(F.sum("quantity").alias("units_sold")))
+    return (products.join(sold, "source_product_id", "left")
+            .select("source_product_id", "product_name", "category", "stock_quantity",
+                    F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"))
+            .withColumn("days_of_cover", F.when(F.col("units_sold") > 0, F.col("stock_quantity").cast("double") * days / F.col("units_sold"))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kirana import jobs
 from kirana.operators.keys import DuplicateSourceKeyError
-from kirana.plans import etl, learning, load, reports, trends
+from kirana.plans import catalog, etl, learning, load, reports, trends
 from kirana.sources.feeds import load_feeds
 
 
@@ -148,3 +148,19 @@ def test_jobs_that_need_no_unique_products_run_on_odd_tables(spark, data_root):
 
 def test_audit_finds_no_violations(spark, small_dir):
     assert all(r["violations"] == 0 for r in jobs.audit_keys(spark, small_dir).collect())
+
+
+def test_review_words_of_invented_comments(spark):
+    # Made-up reviews.
+    docs = spark.createDataFrame([([(5, "Good good, GOOD!"), (1, "Été-bad good")],), (None,)], "reviews array<struct<rating:int,comment:string>>")
+    new = spark.createDataFrame([(None, "été 漢字"), (3, None)], "rating int, comment string")
+    got = {tuple(r) for r in catalog.review_term_ratings(docs, new, 1).collect()}
+    assert got == {("good", 2, 3.0), ("été", 2, 1.0), ("bad", 1, 1.0), ("漢字", 1, None)}
+
+
+def test_stock_cover_of_invented_products(spark):
+    # Made-up stock and sales.
+    products = spark.createDataFrame([("a", "A", "x", 10), ("b", "B", "x", 5), ("c", "C", None, 7)], "source_product_id string, product_name string, category string, stock_quantity int")
+    sales = spark.sql("SELECT * FROM VALUES ('a', DATE'2024-12-31', 3), ('a', DATE'2024-10-03', 1), ('a', DATE'2024-10-02', 50), ('b', DATE'2024-12-30', NULL) AS t(source_product_id, transaction_date, quantity)")
+    got = {r.source_product_id: (r.units_sold, r.days_of_cover) for r in trends.stock_cover(products, sales).collect()}
+    assert got == {"a": (4, 225.0), "b": (0, None), "c": (0, None)}
