@@ -1,8 +1,8 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
-``source_dir`` holds the raw tables as Parquet (``customers_raw.parquet``,
-``products_raw.parquet``, ``sales_raw.parquet``, ``catalog_docs.parquet``,
-``new_reviews.parquet``). Jobs that write (loads, snapshots, exports, streams)
+``source_dir`` holds the raw tables (``customers_raw``, ``products_raw``,
+``sales_raw``, ``catalog_docs``, ``new_reviews``, ``customer_versions``,
+``catalog_revisions``) as Parquet, CSV or JSON (see ``sources.feeds``). Jobs that write (loads, snapshots, exports, streams)
 write below a fresh folder inside the session's ``spark.checkpoint.dir`` and
 return what they wrote, read back.
 """
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.plans import baskets, catalog, customers, etl, exports, learning, load, profiling, reports, trends
+from kirana.plans import (
+    baskets, catalog, customers, etl, exports, history, learning, load, matching, profiling, reports, trends)
 from kirana.operators.keys import require_unique
 from kirana.session import new_work_dir
 from kirana.sources import tables
 from kirana.schemas import FEED_SCHEMAS
-from kirana.sources.feeds import Feeds, feed_path, load_catalog_docs, load_feeds, load_new_reviews
+from kirana.sources.feeds import Feeds, feed_path, load_catalog_docs, load_feeds, load_new_reviews, read_feed
 from kirana.streaming import reviews as review_streams
 from kirana.streaming import sales as sales_streams
 from kirana.streaming.common import read_feed_stream
@@ -548,3 +549,76 @@ def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days that each product's stock lasts at the pace of the last ninety days."""
     feeds = load_feeds(spark, source_dir)
     return trends.stock_cover(etl.clean_products(feeds.products), etl.clean_sales(feeds.sales))
+
+
+def basket_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product is bought with which others, with confidence and lift, from sets in 0.1% of orders."""
+    return baskets.association_rules(model(spark, source_dir).items, 0.001)
+
+
+def repurchase_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to order again within ninety days."""
+    feeds = load_feeds(spark, source_dir)
+    return learning.repurchase_scores(etl.customer_days(etl.clean_sales(feeds.sales), etl.clean_customers(feeds.customers)), 90)
+
+
+# --- history, corrections and matching --------------------------------------------------------
+
+def customer_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every state a customer had and when it held; written as a table and read back."""
+    target = target or new_work_dir(spark, "customer-history")
+    tables.write_snapshot(history.customer_history(read_feed(spark, source_dir, "customer_versions")), target)
+    return spark.read.parquet(target)
+
+
+def city_revenue_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per city, each sale counted where its customer lived that day."""
+    states = history.customer_history(read_feed(spark, source_dir, "customer_versions"))
+    return history.city_revenue_at_sale(etl.clean_sales(load_feeds(spark, source_dir).sales), states)
+
+
+def product_catalog_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price a catalog product had, when it held, and the change from the one before."""
+    return history.price_history(read_feed(spark, source_dir, "catalog_revisions"))
+
+
+def corrected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders in which a re-sent transaction counts once, beside the total as loaded."""
+    feeds = load_feeds(spark, source_dir)
+    return history.corrected_orders(etl.clean_sales(feeds.sales), etl.clean_customers(feeds.customers))
+
+
+def customer_address_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's city in one standard spelling."""
+    return matching.standard_cities(etl.clean_customers(load_feeds(spark, source_dir).customers))
+
+
+def product_catalog_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog document with the most similar name for each shop product."""
+    products = etl.nulled_feed(load_feeds(spark, source_dir).products).withColumnRenamed("product_id", "source_product_id")
+    return matching.match_products(products, _catalog(spark, source_dir), 0.5)
+
+
+def export_order_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """One JSON document per order with its customer and items embedded, read back."""
+    target = target or new_work_dir(spark, "order-documents")
+    feeds = load_feeds(spark, source_dir)
+    cust, prods = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
+    etl.validate_sources(cust, prods)
+    docs = exports.order_documents(etl.clean_sales(feeds.sales), cust, prods)
+    docs.write.json(target)
+    return spark.read.schema(docs.schema).json(target)
+
+
+def load_order_lines(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the batch into ``target``, then read its order items back with their customer, order and product."""
+    target = target or new_work_dir(spark, "warehouse-lines")
+    load.run_etl(spark, load_feeds(spark, source_dir), target)
+    return load.loaded_lines(spark, target)
+
+
+def load_catalog_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the documents into ``target`` only if it holds none, then read all of them back."""
+    target = target or new_work_dir(spark, "catalog-documents")
+    tables.load_if_empty(_catalog(spark, source_dir), target)
+    return catalog.documents(spark.read.parquet(target))

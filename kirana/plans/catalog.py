@@ -234,3 +234,8 @@ def review_term_ratings(docs: DataFrame, new_reviews: DataFrame, min_reviews: in
             .select("rating", F.explode(words).alias("word"))
             .groupBy("word").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
             .where(F.col("reviews") >= min_reviews))
+
+
+def documents(catalog: DataFrame) -> DataFrame:
+    """The documents with their specifications as a list of entries in key order."""
+    return catalog.withColumn("specifications", F.sort_array(F.map_entries("specifications")))

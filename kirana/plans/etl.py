@@ -12,6 +12,7 @@ adaptive execution splits what skew remains.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,8 @@ def nulled_feed(raw: DataFrame) -> DataFrame:
     return null_tokens_all(raw, _text_columns(raw))
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Dedupe, require an email, normalize phone and registration date; keep the source ID.
+def clean_customers(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Dedupe, require an email, normalize phone and registration date; keep the source ID and the columns ``also``.
 
     Exact repeats are removed after missing tokens are nulled (missing equals
     missing). Email, names and city are kept exactly as given.
@@ -58,6 +59,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         normalize_phone("phone").alias("phone"),
         "city",
         parse_mixed_date("registration_date").alias("registration_date"),
+        *also,
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators.ranking import assign_dense_keys
 from kirana.plans import etl
+from kirana.plans.reports import full_name
 from kirana.sources.feeds import Feeds
 
 MONEY = "decimal(38,2)"
@@ -74,3 +75,20 @@ def incremental_order_merge(spark: SparkSession, feeds: Feeds, target: str,
     etl.build_order_items(late_sales, heads, products, start=item_start + 1).write.mode("append").parquet(
         f"{target}/order_items")
     return merged_orders
+
+
+def order_documents(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """One self-contained document for each order, with its customer's name and email and its items embedded.
+
+    Items are sorted by product name, category, quantity, price and subtotal, NULLs first; equal items are all kept.
+    Source IDs are unique in ``customers`` and ``products``.
+    """
+    item = F.struct("product_name", "category", "quantity", "unit_price", "subtotal")
+    orders = (sales.join(products.select("source_product_id", "product_name", "category"), "source_product_id", "left")
+              .groupBy("source_customer_id", F.col("transaction_date").alias("order_date"))
+              .agg(F.coalesce(F.sum("subtotal"), F.lit(0)).cast("decimal(18,2)").alias("total_amount"),
+                   F.sort_array(F.collect_list(item)).alias("items")))
+    buyers = customers.select("source_customer_id", full_name().alias("customer_name"), "email")
+    return orders.join(buyers, "source_customer_id").select(
+        "source_customer_id", "customer_name", "email", "order_date", "total_amount",
+        F.lit(etl.ORDER_STATUS).alias("status"), "items")

@@ -196,3 +196,13 @@ def audit_keys(spark: SparkSession, target: str) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def loaded_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The loaded order items with their customer, order and product, joined on the loaded keys."""
+    t = {name: read_loaded(spark, target, name) for name in TABLES}
+    orders = t["orders"].join(t["customers"].select("customer_id", "email"), "customer_id")
+    return (t["order_items"].select("order_id", "product_id", "quantity", "unit_price", "subtotal")
+            .join(orders.select("order_id", "email", "order_date", "total_amount"), "order_id")
+            .join(t["products"].select("product_id", "product_name", "category"), "product_id", "left")
+            .select("email", "order_date", "total_amount", "product_name", "category", "quantity", "unit_price", "subtotal"))

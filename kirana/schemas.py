@@ -44,12 +44,21 @@ NEW_REVIEWS = T.StructType([
     T.StructField("comment", S), T.StructField("review_time", T.TimestampType()),
 ])
 
+CUSTOMER_VERSIONS = T.StructType([*CUSTOMERS_RAW.fields, T.StructField("updated_at", T.TimestampType())])
+
+CATALOG_REVISIONS = T.StructType([
+    T.StructField("product_id", S), T.StructField("name", S), T.StructField("price", T.DecimalType(12, 2)),
+    T.StructField("stock", T.IntegerType()), T.StructField("saved_at", T.TimestampType()),
+])
+
 FEED_SCHEMAS = {
     "customers_raw": CUSTOMERS_RAW,
     "products_raw": PRODUCTS_RAW,
     "sales_raw": SALES_RAW,
     "catalog_docs": CATALOG_DOC,
     "new_reviews": NEW_REVIEWS,
+    "customer_versions": CUSTOMER_VERSIONS,
+    "catalog_revisions": CATALOG_REVISIONS,
 }
 
 # Loaded tables (surrogate keys are longs, money is decimal).

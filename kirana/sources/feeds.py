@@ -1,8 +1,7 @@
 """Readers for the raw feeds and the product catalog.
 
-Feeds are read with a fixed schema: every business column is text. Parquet,
-CSV (with a header) and JSON Lines inputs are supported; a multi-line JSON
-array is read with ``multiLine`` (one task per file, so scale comes from many files).
+A feed lies below its source folder as ``<name>.parquet``, ``<name>.csv``, ``<name>.json`` or ``<name>.jsonl``, a file or
+a folder of files, and every job reads whichever is there. Feeds have fixed schemas in which every business column is text.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.schemas import FEED_SCHEMAS
+from kirana.sources.tables import path_exists
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -22,38 +22,37 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV feed with a header, read with a fixed schema; empty fields stay empty strings.
+    """CSV files with a header line, every field as written; quoted fields may hold line breaks and doubled quotes.
 
-    Missing-value tokens (including the empty string) are nulled later by the
-    cleaning jobs, so reading keeps the text exactly as written.
+    Columns may stand in any order, but in the same one in every file. One task reads a whole file, so export large feeds
+    to many files.
     """
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("emptyValue", "").option("nullValue", None).option("mode", "PERMISSIVE")
-            .csv(path))
+    return conform(spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                   .option("enforceSchema", False).option("mode", "FAILFAST").csv(path), schema)
 
 
 def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Nested documents: a JSON array per file (``multi_line``) or JSON Lines, with a fixed schema."""
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+    """Nested documents: one JSON array in each file (``multi_line``) or JSON Lines.
 
+    One task reads a whole array, so export a large catalog as many arrays or as JSON Lines, which Spark splits.
+    """
+    return spark.read.schema(schema).option("multiLine", multi_line).option("mode", "FAILFAST").json(path)
 
-def read_feed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the known feeds (``customers_raw`` ... ``new_reviews``) in ``fmt``."""
-    schema = FEED_SCHEMAS[name]
-    if fmt == "parquet":
-        return conform(spark.read.parquet(path), schema)
-    if fmt == "csv":
-        return scan_csv(spark, path, schema)
-    if fmt == "json":
-        return scan_json_documents(spark, path, schema)
-    if fmt == "jsonl":
-        return scan_json_documents(spark, path, schema, multi_line=False)
-    raise ValueError(f"unknown feed format {fmt!r}")
 
+def feed_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a feed stored as ``<source_dir>/<name>.<fmt>``."""
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
-def feed_path(source_dir: str, name: str) -> str:
-    """Location of a feed stored as ``<source_dir>/<name>.parquet``."""
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One of the known feeds (``customers_raw`` ... ``catalog_revisions``) in the format in which it is stored."""
+    schema = FEED_SCHEMAS[name]
+    if path_exists(spark, feed_path(source_dir, name, "csv")):
+        return scan_csv(spark, feed_path(source_dir, name, "csv"), schema)
+    for fmt in ("json", "jsonl"):
+        if path_exists(spark, feed_path(source_dir, name, fmt)):
+            return scan_json_documents(spark, feed_path(source_dir, name, fmt), schema, multi_line=fmt == "json")
+    return conform(spark.read.parquet(feed_path(source_dir, name)), schema)
 
 
 @dataclass(frozen=True)
@@ -66,19 +65,15 @@ class Feeds:
 
 
 def load_feeds(spark: SparkSession, source_dir: str) -> Feeds:
-    """The customer, product and sales feeds stored as Parquet below ``source_dir``."""
-    return Feeds(
-        customers=read_feed(spark, feed_path(source_dir, "customers_raw"), "customers_raw"),
-        products=read_feed(spark, feed_path(source_dir, "products_raw"), "products_raw"),
-        sales=read_feed(spark, feed_path(source_dir, "sales_raw"), "sales_raw"),
-    )
+    """The customer, product and sales feeds below ``source_dir``."""
+    return Feeds(*[read_feed(spark, source_dir, name) for name in ("customers_raw", "products_raw", "sales_raw")])
 
 
 def load_catalog_docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product documents stored as nested Parquet below ``source_dir``."""
-    return read_feed(spark, feed_path(source_dir, "catalog_docs"), "catalog_docs")
+    """The product documents below ``source_dir``."""
+    return read_feed(spark, source_dir, "catalog_docs")
 
 
 def load_new_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The submitted reviews stored as Parquet below ``source_dir``."""
-    return read_feed(spark, feed_path(source_dir, "new_reviews"), "new_reviews")
+    """The submitted reviews below ``source_dir``."""
+    return read_feed(spark, source_dir, "new_reviews")

@@ -30,5 +30,5 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         # Tests run locally, so a fresh local folder stands in for the shared one.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kirana-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kirana-tests-"))
     yield s

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["customers_raw", "products_raw", "sales_raw", "catalog_docs", "new_reviews"]
+TABLES = ["customers_raw", "products_raw", "sales_raw", "catalog_docs", "new_reviews", "customer_versions", "catalog_revisions"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,6 +30,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
