@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kirana.operators.nested import grouped_new_reviews, reviews_position_rows
+from kirana.operators.nested import grouped_new_reviews, unheld_reviews, reviews_position_rows
 from kirana.operators.ranking import top_k_with_ties
 
 SCALAR_FIELDS = ["product_id", "name", "category", "subcategory", "price", "stock", "warranty_months",
@@ -204,18 +204,15 @@ def append_reviews(catalog: DataFrame, new_reviews: DataFrame, idempotent: bool
     review is skipped when the document already holds an equal element (user_id,
     rating, comment, date; NULL equals NULL), so replaying a batch changes nothing.
     """
-    grouped = grouped_new_reviews(new_reviews, distinct=idempotent)
-    joined = catalog.join(grouped, "product_id", "left")
-    existing = F.coalesce(F.col("reviews"), F.array().cast(catalog.schema["reviews"].dataType))
-    new = F.col("_new")
+    columns, keys = catalog.columns, ["product_id"]
     if idempotent:
-        def held(e):
-            return F.exists(existing, lambda x: x["user_id"].eqNullSafe(e["user_id"])
-                            & x["rating"].eqNullSafe(e["rating"]) & x["comment"].eqNullSafe(e["comment"])
-                            & x["date"].eqNullSafe(e["date"]))
-        new = F.filter(new, lambda e: ~held(e))
-    merged = F.when(F.col("_new").isNull(), F.col("reviews")).otherwise(F.concat(existing, new))
-    return joined.withColumn("reviews", merged).select(*catalog.columns)
+        keys.append("_version")
+        catalog = catalog.withColumn("_version", F.xxhash64("reviews"))
+        new_reviews = unheld_reviews(new_reviews, catalog, "_version")
+    existing = F.coalesce(F.col("reviews"), F.array().cast(catalog.schema["reviews"].dataType))
+    merged = F.when(F.col("_new").isNull(), F.col("reviews")).otherwise(F.concat(existing, "_new"))
+    return (catalog.join(grouped_new_reviews(new_reviews, keys), keys, "left")
+            .withColumn("reviews", merged).select(*columns))
 
 
 def review_positions(catalog: DataFrame) -> DataFrame:
