@@ -11,6 +11,8 @@ from kirana import jobs
 from kirana.functions.text import normalize_status
 from kirana.plans import catalog, etl
 from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
+from kirana.streaming import sales as sales_streams
+from kirana.streaming.common import read_feed_stream
 from tests.oracle import assert_same_rows
 
 
@@ -72,3 +74,22 @@ def test_review_stream_matches_batch_append(spark, small_dir):
     got = jobs.stream_review_appends(spark, small_dir).collect()
     nxt = catalog.append_reviews(load_catalog_docs(spark, small_dir), load_new_reviews(spark, small_dir))
     assert_same_rows(got, catalog.review_positions(nxt).collect())
+
+
+def test_sales_streams_end_alike_after_one_batch_and_after_several(spark, small_dir, tmp_path):
+    sales = load_feeds(spark, small_dir).sales
+    cuts = [None, *sales.agg(F.percentile_approx("received_at", [0.3, 0.6, 0.9])).first()[0], None]
+    for low, high in zip(cuts, cuts[1:]):
+        part = sales if low is None else sales.where(F.col("received_at") > F.lit(low))
+        part = part if high is None else part.where(F.col("received_at") <= F.lit(high))
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    for start, result in ((sales_streams.dedupe_transactions, sales_streams.deduped_transactions),
+                          (sales_streams.status_upsert, sales_streams.status_table),
+                          (sales_streams.running_spend, sales_streams.running_spend_result),
+                          (sales_streams.daily_revenue, sales_streams.daily_revenue_result)):
+        rows = []
+        for files in (1, 100):
+            target = str(tmp_path / f"{start.__name__}-{files}")
+            start(read_feed_stream(spark, str(tmp_path / "feed"), "sales_raw", files), target, f"{target}/_checkpoint").awaitTermination()
+            rows.append(result(spark, target).collect())
+        assert_same_rows(*rows)
