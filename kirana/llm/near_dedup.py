@@ -2,8 +2,9 @@
 
 Each tree orders all documents by its own sequence of MinHash values. Similar documents share long prefixes, so they
 stand next to each other in most orders: those that share a prefix form a region, whose members are compared on their
-full sets of shingles. A region that is too large for one task is cut at a longer prefix, as deep as its own crowd
-demands, while the others stay at the shallow depth that finds nearly every similar pair.
+full sets of shingles. A region that is too large for one task is a crowd. It is cut at longer prefixes first, which
+links most of its members cheaply; then each member that this left outside the crowd's main group is compared with all
+others, block by block, so that no similar pair in a crowd is left to chance.
 
 Copies with equal sets are one entry of the forest, and a region links each member to one it is similar to, not all
 pairs, so a group of thousands of copies costs as many rows as it has members.
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +74,11 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "text_hash", "n_shingles", "print_a", "print_b", "keys"])
 
 
-def _regions(entries: DataFrame) -> DataFrame:
-    """``node, region`` for every region with several members, from ``node, n_shingles, keys``."""
+def _regions(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``node, region`` for every region with several members, from ``node, n_shingles, keys``; and ``node, component``
+    for the members of crowds, if there are any. Crowds of several trees that share a member are one."""
     trees = entries.select("node", "n_shingles", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring("keys", t * 4 * LAST_DEPTH + 1, F.lit(4 * LAST_DEPTH)))).alias("tree", "key"))
-    found, waiting = [], trees
+    found, waiting, crowded = [], trees, None
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         rows = waiting.withColumn("region", F.xxhash64("tree", F.lit(depth), F.substring("key", 1, 4 * depth)))
         crowds = rows.groupBy("region").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("hub")) \
@@ -87,6 +90,8 @@ def _regions(entries: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         waiting = rows.join(large, "region")
+        if depth == FIRST_DEPTH:
+            crowded = components(waiting.select(F.col("hub").alias("a"), F.col("node").alias("b")))
         if depth < LAST_DEPTH:
             waiting = waiting.select("node", "n_shingles", "tree", "key")
         else:
@@ -99,7 +104,33 @@ def _regions(entries: DataFrame) -> DataFrame:
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    return out
+    return out, crowded
+
+
+def _crowd_regions(entries: DataFrame, crowded: DataFrame, linked: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, known, regions`` that let all members of a crowd meet but those of its main group.
+
+    Members outside the main group, the largest that ``linked`` has in the crowd, are dealt into blocks, and so is the
+    main group. Two blocks fill one region. The blocks outside meet every block; those of the main group, whose members
+    are linked already, do not meet each other.
+    """
+    members = entries.select("node", "n_shingles").join(crowded.select("node", F.col("component").alias("crowd")), "node") \
+        .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = members.groupBy("crowd", "component").agg(F.sum("n_shingles").alias("size"))
+    blocks = lambda size: F.ceil(2 * size / REGION_SHINGLES).cast("int")
+    # A crowd has more shingles than a region may have, so there are few.
+    crowds = groups.groupBy("crowd").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("size")) \
+        .where(F.col("size") > F.col("main.size")) \
+        .select("crowd", F.col("main.component").alias("main"), blocks(F.col("main.size")).alias("inner"), blocks(F.col("size") - F.col("main.size")).alias("outer"))
+    outside = F.col("component") != F.col("main")
+    dealt = members.join(F.broadcast(crowds), "crowd") \
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.when(outside, F.col("outer")).otherwise(F.col("inner"))).cast("int"))
+    each = lambda count, region, asks: F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda k: F.struct(F.xxhash64("crowd", *region(k)).alias("region"), asks(k).alias("asks")))
+    own = F.col("block")
+    among = each("outer", lambda k: (F.least(own, k), F.greatest(own, k)), lambda k: own <= k)
+    to_main = each("inner", lambda k: (own, -1 - k), lambda k: F.lit(True))
+    from_main = each("outer", lambda k: (k, -1 - own), lambda k: F.lit(False))
+    return dealt.select("node.doc_id", "node.text_hash", F.xxhash64("component").alias("known"), F.when(outside, F.concat(among, to_main)).otherwise(from_main).alias("regions"))
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,39 +139,47 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         regions = batch["regions"]
         rows = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(regions.offsets.to_numpy())))
         sets = pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
+        region, asks = (pc.struct_field(regions.flatten(), k) for k in (0, 1))
         for k in range(0, len(rows), 256):
             some = rows.slice(k, 256)
-            yield pa.RecordBatch.from_arrays([regions.flatten().slice(k, 256), batch["doc_id"].take(some), batch["text_hash"].take(some), sets.take(some)], names=["region", "doc_id", "text_hash", "shingles"])
+            yield pa.RecordBatch.from_arrays([region.slice(k, 256), asks.slice(k, 256), *(batch[c].take(some) for c in ("known", "doc_id", "text_hash")), sets.take(some)],
+                                             names=["region", "asks", "known", "doc_id", "text_hash", "shingles"])
+
 
+def joining_pairs(sets: list[np.ndarray], known: np.ndarray, asks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Pairs of at least this similarity that join all groups which such pairs can join.
 
-def similar_to(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each set, the position of a set of its group; groups are linked by pairs of at least this similarity."""
+    Sets with equal ``known`` are one group from the start. Each set that ``asks`` is compared with all others.
+    """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.cumsum(sizes) - sizes
     marked = np.zeros(int(element.max()) + 1, bool)
-    leader, open_ = np.full(len(sets), -1), np.ones(len(sets), bool)
-    percent = round(similarity * 100)
-    for i in range(len(sets)):
-        if leader[i] >= 0:
+    _, group = np.unique(known, return_inverse=True)
+    percent, out = round(similarity * 100), []
+    for i in np.flatnonzero(asks).tolist():
+        others = group != group[i]
+        if not others.any():
+            if (group == group[0]).all():
+                break
             continue
-        leader[i], open_[i], queue = i, False, [i]
-        while queue and open_.any():
-            k = queue.pop()
-            marked[:] = False
-            marked[element[first[k] : first[k] + sizes[k]]] = True
-            common = np.add.reduceat(marked[element], first, dtype=np.int64)
-            linked = np.flatnonzero(open_ & (100 * common >= percent * (sizes + sizes[k] - common)))
-            leader[linked], open_[linked] = i, False
-            queue += linked.tolist()
-    return leader
+        own = element[first[i] : first[i] + sizes[i]]
+        marked[own] = True
+        common = np.add.reduceat(marked[element], first, dtype=np.int64)
+        marked[own] = False
+        similar = np.flatnonzero(others & (100 * common >= percent * (sizes + sizes[i] - common)))
+        joined, one = np.unique(group[similar], return_index=True)
+        out += [(i, k) for k in similar[one].tolist()]
+        group[np.isin(group, joined)] = group[i]
+    return out
 
 
 def _links(similarity: float):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int, int]]:
-            leader = similar_to([np.frombuffer(s, np.uint64) for *_, s in rows], similarity)
-            return [(*rows[i][:2], *rows[k][:2]) for i, k in enumerate(leader.tolist()) if i != k]
+        def linked(rows: list[tuple[bool, int, int, int, bytes]]) -> list[tuple[int, int, int, int]]:
+            asks, known, *_, sets = zip(*rows)
+            pairs = joining_pairs([np.frombuffer(s, np.uint64) for s in sets], np.array(known), np.array(asks), similarity)
+            return [(*rows[i][2:4], *rows[k][2:4]) for i, k in pairs]
 
         def batch_of(out: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * 4)], names=["a_id", "a_hash", "b_id", "b_hash"])
@@ -160,6 +199,14 @@ def _links(similarity: float):
     return link
 
 
+def _similar(documents: DataFrame, regions: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between documents that meet in a region, from ``doc_id, text_hash, known, regions``."""
+    sets = documents.join(regions, ["doc_id", "text_hash"]).mapInArrow(_sets, "region long, asks boolean, known long, doc_id long, text_hash long, shingles binary")
+    links = sets.repartition("region").sortWithinPartitions("region").mapInArrow(_links(similarity), "a_id long, a_hash long, b_id long, b_hash long")
+    pair = lambda x: F.struct(F.col(f"{x}_id").alias("doc_id"), F.col(f"{x}_hash").alias("text_hash")).alias(x)
+    return links.select(pair("a"), pair("b"))
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id, first`` for each row given.
@@ -177,11 +224,14 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY,
     node = F.struct("doc_id", "text_hash")
     entries = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("print_a", "print_b") \
         .agg(F.min(node).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    regions = _regions(entries).groupBy("node.doc_id", "node.text_hash").agg(F.collect_set("region").alias("regions"))
-    sets = documents.join(regions, ["doc_id", "text_hash"]).mapInArrow(_sets, "region long, doc_id long, text_hash long, shingles binary")
-    links = sets.repartition("region").sortWithinPartitions("region").mapInArrow(_links(similarity), "a_id long, a_hash long, b_id long, b_hash long")
-    pair = lambda x: F.struct(F.col(f"{x}_id").alias("doc_id"), F.col(f"{x}_hash").alias("text_hash"))
-    linked = components(links.select(pair("a").alias("a"), pair("b").alias("b")))
+    regions, crowded = _regions(entries)
+    regions = regions.groupBy("node.doc_id", "node.text_hash").agg(F.collect_set(F.struct("region", F.lit(True).alias("asks"))).alias("regions")) \
+        .withColumn("known", F.xxhash64("doc_id", "text_hash"))
+    linked = components(_similar(documents, regions, similarity))
+    if crowded is not None:
+        more = _similar(documents, _crowd_regions(entries, crowded, linked), similarity).checkpoint()
+        if not more.isEmpty():
+            linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     groups = entries.select("print_a", "print_b", "node").join(linked, "node", "left") \
         .select("print_a", "print_b", F.coalesce("component", "node").alias("component"))
     empty = F.col("n_shingles") == 0

@@ -51,6 +51,33 @@ def test_groups_match_all_pairs(spark, monkeypatch, similarity, most):
     assert len({(r.doc_id, r.text_hash) for r in got if r["first"] and r.doc_id is not None}) == len(least)
 
 
+def test_pairs_in_a_crowd_of_one_template(spark, monkeypatch):
+    """All texts share a template and are just under the similarity to each other, but for fifty true pairs."""
+    monkeypatch.setattr(near_dedup, "REGION_SHINGLES", 3000)
+    rng = random.Random(9)
+    template = [f"t{i}" for i in range(400)]
+
+    def changed(text, places, mark):
+        return [f"{mark}{i}" if i in places else w for i, w in enumerate(text)]
+
+    rows = []
+    for i in range(250):
+        text = changed(template, set(rng.sample(range(5, 390, 10), 5)), f"a{i}x")
+        rows.append((i, " ".join(text)))
+        if i < 50:
+            rows.append((1000 + i, " ".join(changed(text, set(range(20, 380, 60)), f"b{i}x"))))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    up = {i: i for i in sets}
+    for i in sets:
+        for k in sets:
+            if i < k and 100 * len(sets[i] & sets[k]) >= 85 * len(sets[i] | sets[k]):
+                up[max(root(up, i), root(up, k))] = min(root(up, i), root(up, k))
+    want = {i: root(up, i) for i in sets}
+    assert all(want[i] == want[1000 + i] for i in range(50)) and len(set(want.values())) > 150
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 0.85).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_long_chain_and_empty_table(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 200), (300, 250), (250, 300)], "a long, b long")
     assert {tuple(r) for r in components(chain).collect()} == {(i, 0) for i in range(101)} | {(250, 250), (300, 250)}
