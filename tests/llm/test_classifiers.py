@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kirana.llm.quality import fit_quality, fit_trees, quality_score
 from kirana.llm.queries import quality_scores, toxicity_scores
 from kirana.llm.toxicity import fit_toxicity, toxicity_score
+from kirana.llm.training import labelled_sample
 
 
 def test_trees_learn_an_interaction():
@@ -38,6 +39,14 @@ def test_odd_rows_and_empty_tables(spark, fit, score):
     assert {r[0] for r in documents.select(score(spark, unlearned, F.col("text"))).collect()} == {0.5}
 
 
+def test_long_texts_and_repeated_ids_leave_room_for_others(spark):
+    rows = [(i, f"text {i} " + "long " * (40_000 if i % 20 == 0 else 5)) for i in range(200)] + [(7, f"again {k} " + "word " * 40) for k in range(1000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    sample = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string"), labels, "quality", 200, 100_000)
+    assert len(sample) == 200 and sum(sample["label"].to_pylist()) == 100
+    assert sum(len(t) for t in sample["text"].to_pylist()) <= 100_000
+
+
 @pytest.mark.parametrize("query,label,least", [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.7)])
 def test_held_out_ranking(spark, data_root, query, label, least):
     folder = f"{data_root}/sf0.01"
