@@ -6,7 +6,7 @@ model, and answers each chunk for the keys it sent. So the model may be larger t
 holds all of it, and a frequent word costs each chunk one key.
 
 Words are answered with exact counts. Pairs are looked up in a trie of two levels, contexts and their successors, with
-the evidence for each pair quantised to one byte. The chunk completes the smoothed probability of a word w after u:
+the evidence for each pair quantised to two bytes. The chunk completes the smoothed probability of a word w after u:
 
     (n(u, w) + STRENGTH * p(w)) / (n(u) + STRENGTH),    p(w) = (n(w) + 0.1) / (N + 0.1 * (V + 1))
 """
@@ -32,8 +32,9 @@ END, START = np.uint64(1), np.uint64(2)
 #: A pair's key: its slice in the highest bits, then 24 bits each for context and successor.
 ID_BITS = 24
 SLICE_BITS = 64 - 2 * ID_BITS
-#: Counts that one byte can stand for: all up to 64, then steps of five percent. Rounding down keeps sums below one.
-LEVELS = np.unique(np.concatenate([np.arange(65), np.floor(64 * 1.05 ** np.arange(1, 600))]))[:65 + 191].astype(np.float64)
+#: Counts that two bytes can stand for: all up to 2^15, then steps of a thousandth up to 2^62, more than any corpus has.
+#: Rounding down keeps sums below one.
+LEVELS = np.concatenate([np.arange(2**15 + 1), np.floor(2**15 * 1.001 ** np.arange(1, 2**15))])
 
 
 class EliasFano:
@@ -89,7 +90,7 @@ class EliasFano:
 
 
 class Trie:
-    """Contexts, their successors, and one byte for each pair; levels are files mapped into memory.
+    """Contexts, their successors, and a code for each pair; levels are files mapped into memory.
 
     A successor is stored relative to the number of its context, so the whole level is one rising sequence.
     """
@@ -111,14 +112,14 @@ class Trie:
             level = EliasFano.encode(values)
             np.save(os.path.join(folder, f"{name}-low.npy"), level.low)
             np.save(os.path.join(folder, f"{name}-high.npy"), level.high)
-        np.save(os.path.join(folder, "codes.npy"), (np.searchsorted(LEVELS, counts, "right") - 1).astype(np.uint8))
+        np.save(os.path.join(folder, "codes.npy"), (np.searchsorted(LEVELS, counts, "right") - 1).astype(np.uint16))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The code of each key; 0 for pairs that the model does not hold."""
         number = self.contexts.find(keys >> np.uint64(ID_BITS))
         at = self.successors.find((np.maximum(number, 0).astype(np.uint64) << np.uint64(ID_BITS)) | (keys & np.uint64((1 << ID_BITS) - 1)))
         found = (number >= 0) & (at >= 0)
-        out = np.zeros(len(keys), np.uint8)
+        out = np.zeros(len(keys), np.uint16)
         out[found] = self.codes[at[found]]
         return out
 
@@ -185,7 +186,7 @@ def _answer(table: pa.Table) -> pa.Table:
     counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()]), len(keys)).astype(np.int64)
     if pairs:
         # Several values of the key's slice bits may share this slice; each has a trie of its own.
-        codes = np.zeros(len(keys), np.uint8)
+        codes = np.zeros(len(keys), np.uint16)
         inner = keys & np.uint64((1 << 2 * ID_BITS) - 1)
         outer = keys >> np.uint64(2 * ID_BITS)
         cuts = [0, *(np.flatnonzero(np.diff(outer)) + 1).tolist(), len(keys)]
@@ -212,7 +213,7 @@ def _scores(tokens_learned: int, vocabulary: int, texts_learned: int, strength:
         count = join(False, np.int64)[place] if len(tokens) else np.zeros(0)
         plain = (count + 0.1) / (tokens_learned + 0.1 * (vocabulary + 1))
         _, place = np.unique(_pair_keys(tokens, before), return_inverse=True)
-        evidence = LEVELS[join(True, np.uint8)[place]] if len(tokens) else np.zeros(0)
+        evidence = LEVELS[join(True, np.uint16)[place]] if len(tokens) else np.zeros(0)
         context = np.concatenate([count[:1], count[:-1]]).astype(float)
         context[first[:-1]] = texts_learned
         smoothed = (np.minimum(evidence, context) + strength * plain) / (context + strength)

@@ -26,10 +26,11 @@ def test_sequence_finds_what_it_holds(top):
 def test_trie_keeps_counts(tmp_path):
     keys = np.unique(np.random.default_rng(2).integers(0, 2**48, 5000).astype(np.uint64) & np.uint64(0x00003F0FFFFF))
     counts = np.arange(len(keys)) + 1
+    counts[-3:] = 800_000, 20_000_000, 10**15
     Trie.write(str(tmp_path), keys, counts)
     codes = Trie(str(tmp_path)).look_up(np.concatenate([keys, keys + np.uint64(1 << 20)]))
     held = language_model.LEVELS[codes[: len(keys)]]
-    assert (held <= counts).all() and (held >= counts / 1.06).all() and (held[:64] == counts[:64]).all()
+    assert (held <= counts).all() and (held >= counts / 1.002).all() and (held[:-3] == counts[:-3]).all()
     assert not codes[len(keys):][~np.isin(keys + np.uint64(1 << 20), keys)].any()
 
 
@@ -52,8 +53,7 @@ def test_scores_match_dictionaries(spark, monkeypatch):
         score = 0
         for u, w in zip([0, *t], t):
             context = d if u == 0 else words[u]
-            held = language_model.LEVELS[language_model.LEVELS <= pairs[u, w]].max()
-            score += math.log10((held + 500 * plain(w)) / (context + 500))
+            score += math.log10((pairs[u, w] + 500 * plain(w)) / (context + 500))
         want.append((i, learned(i), len(t), sum(words[w] > 0 for w in t), n, sum(math.log10(plain(w)) for w in t), score))
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("x")).repartition(3)
     got = language_model_scores(table, F.col("doc_id") % 10 != 0).collect()
