@@ -29,9 +29,10 @@ STRENGTH = 500.0
 #: Text of one chunk; its tokens are held as numbers of eight bytes in a few arrays.
 CHUNK_BYTES = 8 << 20
 END, START = np.uint64(1), np.uint64(2)
-#: A pair's key: its slice in the highest bits, then 24 bits each for context and successor.
-ID_BITS = 24
-SLICE_BITS = 64 - 2 * ID_BITS
+#: A pair's key: its slice in the highest bits, then context and successor. The slice says sixteen more bits of the
+#: context and four of the successor, so each is told apart by 34 bits.
+CONTEXT_BITS, SUCCESSOR_BITS = 18, 30
+SLICE_BITS = 64 - CONTEXT_BITS - SUCCESSOR_BITS
 #: Counts that two bytes can stand for: all up to 2^15, then steps of a thousandth up to 2^62, more than any corpus has.
 #: Rounding down keeps sums below one.
 LEVELS = np.concatenate([np.arange(2**15 + 1), np.floor(2**15 * 1.001 ** np.arange(1, 2**15))])
@@ -105,9 +106,9 @@ class Trie:
 
     @staticmethod
     def write(folder: str, keys: np.ndarray, counts: np.ndarray) -> None:
-        """``keys``: sorted, context above successor, ``ID_BITS`` each."""
-        contexts, number = np.unique(keys >> np.uint64(ID_BITS), return_inverse=True)
-        successors = (number.astype(np.uint64) << np.uint64(ID_BITS)) | (keys & np.uint64((1 << ID_BITS) - 1))
+        """``keys``: sorted, context above successor."""
+        contexts, number = np.unique(keys >> np.uint64(SUCCESSOR_BITS), return_inverse=True)
+        successors = (number.astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (keys & np.uint64((1 << SUCCESSOR_BITS) - 1))
         for name, values in (("contexts", contexts), ("successors", successors)):
             level = EliasFano.encode(values)
             np.save(os.path.join(folder, f"{name}-low.npy"), level.low)
@@ -116,8 +117,8 @@ class Trie:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The code of each key; 0 for pairs that the model does not hold."""
-        number = self.contexts.find(keys >> np.uint64(ID_BITS))
-        at = self.successors.find((np.maximum(number, 0).astype(np.uint64) << np.uint64(ID_BITS)) | (keys & np.uint64((1 << ID_BITS) - 1)))
+        number = self.contexts.find(keys >> np.uint64(SUCCESSOR_BITS))
+        at = self.successors.find((np.maximum(number, 0).astype(np.uint64) << np.uint64(SUCCESSOR_BITS)) | (keys & np.uint64((1 << SUCCESSOR_BITS) - 1)))
         found = (number >= 0) & (at >= 0)
         out = np.zeros(len(keys), np.uint16)
         out[found] = self.codes[at[found]]
@@ -141,8 +142,8 @@ def _pair_keys(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
     """A frequent context is spread over sixteen slices by its successor."""
     successor = mixed(tokens)
     piece = mixed(before * np.uint64(16) + (successor >> np.uint64(60))) >> np.uint64(64 - SLICE_BITS)
-    mask = np.uint64((1 << ID_BITS) - 1)
-    return piece << np.uint64(2 * ID_BITS) | (before >> np.uint64(20) & mask) << np.uint64(ID_BITS) | successor & mask
+    context = before >> np.uint64(20) & np.uint64((1 << CONTEXT_BITS) - 1)
+    return piece << np.uint64(64 - SLICE_BITS) | context << np.uint64(SUCCESSOR_BITS) | successor & np.uint64((1 << SUCCESSOR_BITS) - 1)
 
 
 def _counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,8 +188,8 @@ def _answer(table: pa.Table) -> pa.Table:
     if pairs:
         # Several values of the key's slice bits may share this slice; each has a trie of its own.
         codes = np.zeros(len(keys), np.uint16)
-        inner = keys & np.uint64((1 << 2 * ID_BITS) - 1)
-        outer = keys >> np.uint64(2 * ID_BITS)
+        inner = keys & np.uint64((1 << 64 - SLICE_BITS) - 1)
+        outer = keys >> np.uint64(64 - SLICE_BITS)
         cuts = [0, *(np.flatnonzero(np.diff(outer)) + 1).tolist(), len(keys)]
         for a, b in zip(cuts, cuts[1:]):
             with tempfile.TemporaryDirectory() as folder:

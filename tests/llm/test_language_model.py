@@ -24,7 +24,7 @@ def test_sequence_finds_what_it_holds(top):
 
 
 def test_trie_keeps_counts(tmp_path):
-    keys = np.unique(np.random.default_rng(2).integers(0, 2**48, 5000).astype(np.uint64) & np.uint64(0x00003F0FFFFF))
+    keys = np.unique(np.random.default_rng(2).integers(0, 2**48, 5000).astype(np.uint64) & np.uint64(0x000FC00FFFFF))
     counts = np.arange(len(keys)) + 1
     counts[-3:] = 800_000, 20_000_000, 10**15
     Trie.write(str(tmp_path), keys, counts)
@@ -34,6 +34,12 @@ def test_trie_keeps_counts(tmp_path):
     assert not codes[len(keys):][~np.isin(keys + np.uint64(1 << 20), keys)].any()
 
 
+def test_successors_of_a_frequent_word_are_told_apart():
+    successors = np.unique(np.random.default_rng(3).integers(0, 2**64, 2_000_000, np.uint64))
+    keys = language_model._pair_keys(successors, np.full(len(successors), successors[0]))
+    assert len(np.unique(keys)) > len(successors) - 500
+
+
 def test_scores_match_dictionaries(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 4000)
     rng = random.Random(8)
