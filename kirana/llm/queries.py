@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.decontaminate import remove_benchmark_passages
+from kirana.llm.hard_negatives import mine_hard_negatives
+from kirana.llm.html_text import main_text
 from kirana.llm.language_model import language_model_scores
 from kirana.llm.line_dedup import remove_repeated_lines
 from kirana.llm.near_dedup import near_duplicate_groups
 from kirana.llm.packing import pack_documents
 from kirana.llm.quality import fit_quality, quality_score
+from kirana.llm.ranked_search import rank_documents
 from kirana.llm.substring_dedup import remove_repeated_passages
 from kirana.llm.token_counts import context_limits, length_histogram
 from kirana.llm.tokens import tokenizer_path
@@ -101,3 +104,24 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to a language model of nine tenths of them; the rest is held out."""
     scored = language_model_scores(_table(spark, folder, "documents"), _remainder(10) != 0)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page without all that surrounds it: one row for each page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of another label that come close to the true matches of every one whose id is divisible by 100.
+
+    Every seventh embedding changes its label, so that labels and vectors do not simply agree.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
