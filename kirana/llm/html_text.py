@@ -3,7 +3,8 @@
 A parser reads a page as a stream of events and writes one line for each block of the page: its text, how many of its
 letters lie outside links, and how many tags it took. Articles have many letters for each tag, menus and link lists few.
 The ratios are smoothed along the page, so a short paragraph borrows from its neighbours, and split into two clusters.
-A region, the lines of one container, is content if its letters mostly lie in the upper cluster.
+A region, the lines of one container, is content if its letters mostly lie in the upper cluster. Within an article that the
+page marks as such, only link lists can fall short.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose lines are judged together.
-CONTAINERS = frozenset("article blockquote body div dl html main menu ol section table td ul".split())
+CONTAINERS = frozenset("article blockquote body div dl html main menu ol section table ul".split())
 #: Elements closed by a following one of their kind.
 SIBLINGS = frozenset("dd dt li option p td th tr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -81,7 +82,7 @@ class _Lines(HTMLParser):
             self.pieces.append(" ")
         if self.open and self.open[-1][0] == tag and tag in SIBLINGS:
             self._close()
-        self.tags += 1
+        self.tags += not self.left_out
         self.links += tag == "a"
         out = self._is_left_out(tag, attributes)
         if tag not in EMPTY and (out or tag in BLOCKS):
@@ -97,7 +98,7 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attributes)  # browsers ignore the slash
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.tags += not self.left_out
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS:
@@ -147,15 +148,20 @@ def extract_text(html: str | None) -> str:
             break
     if not lines:
         return ""
-    if any(line[4] for line in lines):
-        lines = [line for line in lines if line[4]]  # the page says where its article is
+    marked = any(line[4] for line in lines)
+    if marked:
+        lines = [line for line in lines if line[4]]
     letters, tags, region = np.array([line[1:4] for line in lines]).T
     ratio = letters / np.maximum(tags, 1)
     smooth = np.convolve(ratio, _KERNEL)[3:-3] / np.convolve(np.ones(len(ratio)), _KERNEL)[3:-3]
     high = smooth >= min(_threshold(smooth), PLENTY)
+    if marked:
+        high |= 2 * letters >= np.array([len(line[0]) for line in lines])
     _, region = np.unique(region, return_inverse=True)
     weight = letters + 1
-    content = np.bincount(region, weight * high) * 2 >= np.bincount(region, weight)
+    upper = np.bincount(region, weight * high)
+    content = 2 * upper >= np.bincount(region, weight)
+    content[upper.argmax()] = True
     return "\n".join(line[0] for line, keep in zip(lines, content[region]) if keep)
 
 

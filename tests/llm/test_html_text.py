@@ -16,6 +16,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("Home", "Ne
     (f"<article><header><h1>Title</h1></header><p>a\n\tb<br>c<b>d</b></p><script>if (a < b) '</p>'</script><ul><li>{LONG}<li>two words</ul>"
      f"<form><p>{LONG}</p></form><div id='user-comments'><p>{LONG}</p></div><p>{LONG}</article>", f"Title\na b cd\n{LONG}\ntwo words\n{LONG}"),
     (f"<header><p>{LONG}</p></header><div role='banner'>{LONG}</div><main><p>One &lt;tag&gt; &#233;</main><div>{LONG}</div>", "One <tag> é"),
+    (f"<nav>{MENU}</nav><article><h1>Bay</h1><p><b>Too short.<br><p>Short.<blockquote>So it is.</blockquote><table><tr><td>1<td>22</table>{MENU}</article>", "Bay\nToo short.\nShort.\nSo it is.\n1\n22"),
     (f"<article class='page notice'><p>{LONG}</p></article>", LONG),
     (f"<p>{LONG}</b></div></article><p>{LONG}", f"{LONG}\n{LONG}"),
 ])
