@@ -33,6 +33,8 @@ TREES, FIRST_DEPTH, LAST_DEPTH = 16, 3, 6
 #: Shingles of one region that one task compares, 8 MB.
 REGION_SHINGLES = 1_000_000
 BATCH_BYTES = 4 << 20
+#: Sets turned into Python objects at once.
+SLICE_ROWS = 256
 _COUNT = TREES * LAST_DEPTH
 _FACTORS = (mixed(np.arange(1, _COUNT + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
 _TURNS = (mixed(np.arange(1001, _COUNT + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -140,9 +142,9 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.array(np.repeat(np.arange(batch.num_rows), np.diff(regions.offsets.to_numpy())))
         sets = pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())
         region, asks = (pc.struct_field(regions.flatten(), k) for k in (0, 1))
-        for k in range(0, len(rows), 256):
-            some = rows.slice(k, 256)
-            yield pa.RecordBatch.from_arrays([region.slice(k, 256), asks.slice(k, 256), *(batch[c].take(some) for c in ("known", "doc_id", "text_hash")), sets.take(some)],
+        for k in range(0, len(rows), SLICE_ROWS):
+            some = rows.slice(k, SLICE_ROWS)
+            yield pa.RecordBatch.from_arrays([region.slice(k, SLICE_ROWS), asks.slice(k, SLICE_ROWS), *(batch[c].take(some) for c in ("known", "doc_id", "text_hash")), sets.take(some)],
                                              names=["region", "asks", "known", "doc_id", "text_hash", "shingles"])
 
 
@@ -185,7 +187,7 @@ def _links(similarity: float):
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * 4)], names=["a_id", "a_hash", "b_id", "b_hash"])
 
         now, rows = None, []
-        for batch in batches:
+        for batch in (b.slice(k, SLICE_ROWS) for b in batches for k in range(0, b.num_rows, SLICE_ROWS)):
             out = []
             for region, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if region != now:

@@ -17,6 +17,7 @@ def words_of(text):
 def test_hits_match_brute_force(spark, monkeypatch, several):
     if several:
         monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 500)
+        monkeypatch.setattr(decontaminate, "AUTOMATA", 2)
     rng = random.Random(2)
     word = lambda: rng.choice(["a", "Bé", "c3", "d'e", "漢"]) + rng.choice(["", "x", "y"])
     items = [(i, " ".join(word() for _ in range(rng.choice([2, 4, 9, 10, 11, 15, 30])))) for i in range(30)]
