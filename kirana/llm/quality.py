@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from kirana.llm.words import BASES, BLANKS, PIECE_BYTES, _byte_values, parts, sp
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".", b",", b"!?", b"#$%&*@^~_=+", b"|<>[]{}\\/", b"()'\"-:;", b"\n", bytes(range(0x80, 0x100)))
 _CLASS = np.array([np.isin(np.arange(256), list(c)) for c in CLASSES])
 FEATURES = len(CLASSES) + 9
-#: The classifier learns from at most this many documents and bytes of text.
-TRAINING_ROWS, TRAINING_BYTES = 8_000, 32 << 20
+#: The classifier learns from at most this many documents.
+TRAINING_ROWS = 8_000
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -112,13 +113,18 @@ def fit_trees(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, tr
     return out
 
 
+def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        x = statistics(batch["text"])
+        yield pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), FEATURES).cast(pa.list_(pa.float32())), batch["label"], batch["weight"]], names=["x", "label", "weight"])
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", id_column: str = "doc_id",
-                text_column: str = "text", rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> Trees:
-    """Trees fitted to a bounded sample of the labelled documents, see ``labelled_sample``."""
-    sample = labelled_sample(documents, labels, label, rows, most_bytes, id_column, text_column)
-    x = [statistics(chunk) for chunk in sample["text"].chunks]
-    return fit_trees(np.concatenate([np.zeros((0, FEATURES), np.float32), *x]), sample["label"].to_numpy().astype(float),
-                     sample["weight"].to_numpy())
+                text_column: str = "text", rows: int = TRAINING_ROWS) -> Trees:
+    """Trees fitted to a bounded sample of the labelled documents, see ``labelled_sample``; only their statistics reach the driver."""
+    sample = labelled_sample(documents, labels, label, rows, id_column, text_column).mapInArrow(_described, "x array<float>, label int, weight double").toArrow()
+    x = np.concatenate([np.zeros(0, np.float32), *(c.flatten().to_numpy() for c in sample["x"].chunks)]).reshape(-1, FEATURES)
+    return fit_trees(x, sample["label"].to_numpy().astype(float), sample["weight"].to_numpy())
 
 
 def quality_score(model: Trees, text: Column) -> Column:

@@ -7,6 +7,7 @@ softmax layer turns that into two classes. Vectors and layer are trained togethe
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ BUCKET_BITS = 20
 PART_SIZES = (4, 5)
 _PART_BASE = 0x8CB92BA72F3D8DD7
 BATCH_BYTES = 2 << 20
-#: The classifier learns from at most this many documents and bytes of text.
-TRAINING_ROWS, TRAINING_BYTES = 6_000, 24 << 20
+#: The classifier learns from at most this many documents.
+TRAINING_ROWS = 6_000
 
 
 def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,21 +74,34 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(_means(_means(self.weight[parts_of], before)[place], first) + self.bias, -60, 60)))
 
 
-def fit_subwords(texts: pa.Array, y: np.ndarray, weight: np.ndarray | None = None, size: int = 2, rounds: int = 60,
-                 rate: float = 0.12, least: int = 3, decay: float = 1e-5, seed: int = 7) -> SubwordModel:
+def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text and how often it has them."""
+    for batch in parts(batches, "text", BATCH_BYTES):
+        words, place, first = _bag(batch["text"])
+        pairs, times = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(first)) * len(words) + place, return_counts=True)
+        text, word = np.divmod(pairs, max(len(words), 1))
+        bounds = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(words, pa.binary()).take(pa.array(word))), pa.ListArray.from_arrays(bounds, pa.array(times)),
+                                          batch["label"], batch["weight"]], names=["words", "times", "label", "weight"])
+
+
+def fit_subwords(bags: pa.Table, size: int = 2, rounds: int = 60, rate: float = 0.12, least: int = 3, decay: float = 1e-5,
+                 seed: int = 7) -> SubwordModel:
     """Vectors of ``size`` numbers and a softmax layer, trained on the log loss with Adam.
 
-    ``weight`` says how often each text counts. Parts in words of fewer than ``least`` texts count towards the mean but
-    teach nothing. Without texts, every probability is
-    one half.
+    ``bags`` has rows of ``word_counts``; their ``weight`` says how often each text counts. Parts in words of fewer than
+    ``least`` texts count towards the mean but teach nothing. Without texts, every probability is one half.
     """
-    if not len(texts):
+    n = len(bags)
+    if not n:
         return SubwordModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
-    words, place, first = _bag(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
-    pairs, times = np.unique(text * len(words) + place, return_counts=True)
-    text, word = np.divmod(pairs, max(len(words), 1))
-    share = times / np.maximum(np.diff(first), 1)[text]
+    bags = bags.combine_chunks()
+    held, times = bags["words"].chunk(0), bags["times"].chunk(0).flatten().to_numpy()
+    y, weight = bags["label"].to_numpy().astype(float), bags["weight"].to_numpy()
+    text = np.repeat(np.arange(n), np.diff(held.offsets.to_numpy()))
+    held = held.flatten().dictionary_encode()
+    words, word = held.dictionary.to_pylist(), held.indices.to_numpy()
+    share = times / np.maximum(np.bincount(text, times, n), 1)[text]
     buckets, before = _subwords(words)
     owner = np.repeat(np.arange(len(words)), np.diff(before))
     part_share = 1 / np.diff(before)[owner]
@@ -99,8 +113,8 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, weight: np.ndarray | None = Non
     vectors, layer, bias = rng.normal(0, 0.1, (len(used), size)), rng.normal(0, 1, (size, 2)), np.zeros(2)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (vectors, layer, bias)]
     target = np.stack([1 - y, y], axis=1)
-    counts = (np.ones(len(texts)) if weight is None else weight / weight.mean())[:, None] / len(texts)
-    aside = np.arange(len(texts)) % 5 == 0  # for the scale of the margins
+    counts = (weight / weight.mean())[:, None] / n
+    aside = np.arange(n) % 5 == 0  # for the scale of the margins
     scale = 50.0  # one word in fifty decides
 
     def gathered(to: np.ndarray, rows: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
@@ -108,7 +122,7 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, weight: np.ndarray | None = Non
 
     for t in range(1, rounds + 1):
         by_word = gathered(owner, vectors[part], part_share, len(words))
-        by_text = scale * gathered(text, by_word[word], share, len(texts))
+        by_text = scale * gathered(text, by_word[word], share, n)
         margin = by_text @ layer + bias
         p = np.exp(margin - margin.max(axis=1, keepdims=True))
         error = (p / p.sum(axis=1, keepdims=True) - target) * counts * ~aside[:, None]
@@ -121,7 +135,7 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, weight: np.ndarray | None = Non
     # Sixty rounds order the texts well but leave the margins flat; two numbers, fitted to the texts set aside, put them
     # on the scale of the log loss.
     counts = counts * aside[:, None]
-    x = np.stack([margin[:, 1] - margin[:, 0], np.ones(len(texts))], axis=1)
+    x = np.stack([margin[:, 1] - margin[:, 0], np.ones(n)], axis=1)
     steep = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ steep, -30, 30)))
@@ -134,10 +148,10 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, weight: np.ndarray | None = Non
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", id_column: str = "doc_id",
-                 text_column: str = "text", rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> SubwordModel:
-    """A model fitted to a bounded sample of the labelled documents, see ``labelled_sample``."""
-    sample = labelled_sample(documents, labels, label, rows, most_bytes, id_column, text_column)
-    return fit_subwords(pa.concat_arrays(sample["text"].cast(pa.large_string()).chunks) if len(sample) else pa.array([], pa.string()), sample["label"].to_numpy().astype(float), sample["weight"].to_numpy())
+                 text_column: str = "text", rows: int = TRAINING_ROWS) -> SubwordModel:
+    """A model fitted to a bounded sample of the labelled documents, see ``labelled_sample``; only their counted words reach the driver."""
+    sample = labelled_sample(documents, labels, label, rows, id_column, text_column)
+    return fit_subwords(sample.mapInArrow(word_counts, "words array<binary>, times array<long>, label int, weight double").toArrow())
 
 
 def toxicity_score(model, text: Column) -> Column:

@@ -42,9 +42,20 @@ def test_odd_rows_and_empty_tables(spark, fit, score):
 def test_long_texts_and_repeated_ids_leave_room_for_others(spark):
     rows = [(i, f"text {i} " + "long " * (40_000 if i % 20 == 0 else 5)) for i in range(200)] + [(7, f"again {k} " + "word " * 40) for k in range(1000)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
-    sample = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string"), labels, "quality", 200, 100_000)
+    sample = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string"), labels, "quality", 200).toArrow()
     assert len(sample) == 200 and sum(sample["label"].to_pylist()) == 100
-    assert sum(len(t) for t in sample["text"].to_pylist()) <= 100_000
+    assert sum(len(t) > 200_000 for t in sample["text"].to_pylist()) == 10
+
+
+@pytest.mark.parametrize("fit,score", [(fit_quality, lambda s, m, c: quality_score(m, c)), (fit_toxicity, lambda s, m, c: toxicity_score(s.sparkContext.broadcast(m), c))])
+def test_learns_from_the_end_of_very_long_texts(spark, fit, score):
+    rng = random.Random(8)
+    calm = " ".join(rng.choice(["calm", "river", "stone", "walks"]) for _ in range(40_000))
+    rows = [(i, calm + (" blockhead ###" * 2000 if i % 2 else " placid water" * 2000)) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i, _ in rows], "doc_id long, quality int, toxic int")
+    model = fit(documents, labels)
+    assert {(r.doc_id % 2, r.s > 0.5) for r in documents.select("doc_id", score(spark, model, F.col("text")).alias("s")).collect()} == {(0, False), (1, True)}
 
 
 @pytest.mark.parametrize("query,label,least", [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.7)])
