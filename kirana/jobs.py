@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.plans import (
-    baskets, catalog, customers, etl, exports, history, learning, load, matching, profiling, reports, trends)
+    baskets, catalog, customers, etl, exports, history, learning, load, matching, prices, profiling, reports, spans, trends)
+from kirana.operators import differences, layout
 from kirana.operators.keys import require_unique
+from kirana.operators.ranking import materialize
 from kirana.session import new_work_dir
 from kirana.sources import tables
 from kirana.schemas import FEED_SCHEMAS
 from kirana.sources.feeds import Feeds, feed_path, load_catalog_docs, load_feeds, load_new_reviews, read_feed
+from kirana.streaming import outcomes
 from kirana.streaming import reviews as review_streams
 from kirana.streaming import sales as sales_streams
 from kirana.streaming.common import read_feed_stream
@@ -118,6 +121,11 @@ def find_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.find_products(_catalog(spark, source_dir), "Electronics", 50000)
 
 
+def find_by_specification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with much memory, few pages, a size of 8 or a certain brand, whatever text surrounds the numbers."""
+    return catalog.find_by_specification(_catalog(spark, source_dir), ["ram >= 32", "pages < 20", "sizes_available = 8", "brand = velora"])
+
+
 def top_rated_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with a mean review rating of at least 4.0."""
     return catalog.top_rated_products(_catalog(spark, source_dir), 4.0)
@@ -496,6 +504,20 @@ def stream_review_appends(spark: SparkSession, source_dir: str, target: str | No
     return catalog.review_positions(final)
 
 
+def stream_pending_outcomes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """When each pending sale was completed, or that seven days passed without it."""
+    target = target or new_work_dir(spark, "pending-outcomes")
+    outcomes.pending_outcomes(_sales_stream(spark, source_dir), target, f"{target}/_checkpoint").awaitTermination()
+    return outcomes.pending_outcomes_result(spark, target)
+
+
+def stream_silent_customers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """A notice for each time that a regular customer bought nothing for ninety days."""
+    target = target or new_work_dir(spark, "silent-customers")
+    outcomes.silent_customers(_sales_stream(spark, source_dir), target, f"{target}/_checkpoint").awaitTermination()
+    return outcomes.silent_customers_result(spark, target)
+
+
 def review_counts_sliding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Submitted reviews per product in 24-hour windows sliding every hour."""
     return review_streams.review_counts_sliding(load_new_reviews(spark, source_dir))
@@ -582,6 +604,56 @@ def product_catalog_price_history(spark: SparkSession, source_dir: str) -> DataF
     return history.price_history(read_feed(spark, source_dir, "catalog_revisions"))
 
 
+def review_price_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each submitted review with the price that its product had when it was written."""
+    return prices.review_prices(load_new_reviews(spark, source_dir), product_catalog_price_history(spark, source_dir))
+
+
+def peak_reduced_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each day, the most catalog products that stood at a reduced price at the same moment."""
+    return prices.peak_reduced_products(product_catalog_price_history(spark, source_dir))
+
+
+def customers_shared_between_periods(spark: SparkSession, source_dir: str, pairs: list[tuple[spans.Span, spans.Span]] | None = None,
+                                     target: str | None = None) -> DataFrame:
+    """Estimated customers of two spans of months and of both, by default for every two quarters.
+
+    One summary for each month is written to ``target``; the spans are answered from these alone.
+    """
+    target = target or new_work_dir(spark, "monthly-customers")
+    # Repeated rows don't change who bought, so they needn't be removed.
+    sales = etl.parse_sales(etl.nulled_feed(load_feeds(spark, source_dir).sales))
+    tables.write_snapshot(spans.monthly_customers(sales), target)
+    summaries = spark.read.parquet(target)
+    return spans.customers_shared(summaries, spans.quarter_pairs(summaries) if pairs is None else pairs)
+
+
+def sales_lookup_layout(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store the cleaned sales clustered by customer and date; tell how much a look-up of each value reads."""
+    target = target or new_work_dir(spark, "sales-by-customer-and-date")
+    columns = ("source_customer_id", "transaction_date")
+    layout.write_clustered(materialize(clean_sales(spark, source_dir)), target, columns)
+    return layout.read_shares(spark.read.parquet(target), list(columns)).withColumnRenamed("rows", "sales")
+
+
+def customer_changes_between_dates(spark: SparkSession, source_dir: str, start: str = "2023-04-01", end: str = "2023-07-01",
+                                   target: str | None = None) -> DataFrame:
+    """Customers added, removed or changed between two dates (midnight UTC).
+
+    The customers of both dates are stored in ``target``, as ``start`` and ``end``, the changes as ``changes``, and the copy of
+    the start brought up to date by the changes alone as ``updated``.
+    """
+    target = target or new_work_dir(spark, "customer-changes")
+    versions = read_feed(spark, source_dir, "customer_versions")
+    for name, day in (("start", start), ("end", end)):
+        tables.write_snapshot(history.customers_at(versions, day), f"{target}/{name}")
+    copy, key = spark.read.parquet(f"{target}/start"), "source_customer_id"
+    tables.write_snapshot(differences.changed_rows(copy, spark.read.parquet(f"{target}/end"), key), f"{target}/changes")
+    changes = spark.read.parquet(f"{target}/changes")
+    tables.write_snapshot(differences.apply_changes(copy, changes, key), f"{target}/updated")
+    return changes
+
+
 def corrected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders in which a re-sent transaction counts once, beside the total as loaded."""
     feeds = load_feeds(spark, source_dir)

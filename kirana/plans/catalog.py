@@ -9,10 +9,13 @@ modify a snapshot in place: they produce the next snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kirana.functions.text import strip_unicode
 from kirana.operators.nested import grouped_new_reviews, unheld_reviews, reviews_position_rows
 from kirana.operators.ranking import top_k_with_ties
 
@@ -57,7 +60,7 @@ def top_rated_products(catalog: DataFrame, min_rating: float = 4.0) -> DataFrame
 def category_price_summary(catalog: DataFrame) -> DataFrame:
     """Per category: mean of non-null prices and number of documents, highest mean first."""
     return (catalog.groupBy("category")
-            .agg(F.avg("price").cast("double").alias("avg_price"), F.count(F.lit(1)).alias("product_count"))
+            .agg(F.avg(F.col("price").cast("double")).alias("avg_price"), F.count(F.lit(1)).alias("product_count"))
             .orderBy(F.col("avg_price").desc_nulls_last()))
 
 
@@ -117,6 +120,41 @@ def products_without_reviews(catalog: DataFrame, new_reviews: DataFrame) -> Data
                     "documents"))
 
 
+# How a condition on a specification compares, in the order in which it is looked for in "ram >= 32".
+COMPARISONS = {"<=": lambda a, b: a <= b, ">=": lambda a, b: a >= b, "=": lambda a, b: a == b, "<": lambda a, b: a < b,
+               ">": lambda a, b: a > b}
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+
+
+def _stated_values(text: Column) -> Column:
+    """The values that a specification states: the strings and numbers of a JSON array, or else the text itself."""
+    parsed = F.try_parse_json(text)
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    plain = F.filter(elements, lambda e: F.schema_of_variant(e).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL.*)$"))
+    return F.when(F.schema_of_variant(parsed).startswith("ARRAY"), F.transform(plain, lambda e: F.variant_get(e, "$", "string"))).otherwise(F.array(text))
+
+
+def find_by_specification(catalog: DataFrame, conditions: list[str]) -> DataFrame:
+    """Documents of which a specification meets a condition such as ``"ram >= 32"``, one row for each of both.
+
+    A number is compared with the first number in the text, so units and codes do not matter; other values are compared
+    as text without case and outer white space. A JSON array matches if one of its strings or numbers does.
+    """
+    def matching(condition: str) -> Column:
+        sign = next(c for c in COMPARISONS if f" {c} " in condition)
+        key, value = condition.split(f" {sign} ", 1)
+        held = F.try_element_at("specifications", F.lit(key))
+        if re.fullmatch(_NUMBER, value.strip()):
+            wanted, given = F.lit(float(value)), lambda v: F.regexp_substr(v, F.lit(_NUMBER)).cast("double")
+        else:
+            wanted, given = F.lower(strip_unicode(F.lit(value))), lambda v: F.lower(strip_unicode(v))
+        found = F.exists(_stated_values(held), lambda v: F.coalesce(COMPARISONS[sign](given(v), wanted), F.lit(False)))
+        return F.when(found, F.struct(F.lit(condition).alias("condition"), held.alias("spec_value")))
+
+    return (catalog.select("product_id", "name", "price", F.explode(F.array_compact(F.array(*map(matching, conditions)))).alias("m"))
+            .select("m.condition", "product_id", "name", "price", "m.spec_value"))
+
+
 PRICE_BANDS = [("under_500", None, 500), ("500_to_4999", 500, 5000), ("5000_to_49999", 5000, 50000),
                ("50000_plus", 50000, None)]
 

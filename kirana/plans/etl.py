@@ -52,8 +52,12 @@ def clean_customers(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     Exact repeats are removed after missing tokens are nulled (missing equals
     missing). Email, names and city are kept exactly as given.
     """
-    t = dedupe_rows(nulled_feed(raw)).where(F.col("email").isNotNull())
-    return t.select(
+    return customer_fields(dedupe_rows(nulled_feed(raw)).where(F.col("email").isNotNull()), also)
+
+
+def customer_fields(nulled: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The customer columns of a feed whose missing tokens are nulled, and the columns ``also``."""
+    return nulled.select(
         F.col("customer_id").alias("source_customer_id"),
         "first_name", "last_name", "email",
         normalize_phone("phone").alias("phone"),

@@ -41,6 +41,18 @@ def customer_history(versions: DataFrame) -> DataFrame:
         "source_customer_id", "state.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def customers_at(versions: DataFrame, day: str) -> DataFrame:
+    """The customers as they were when ``day`` began (UTC): the latest version before it of each ID, if that has an email.
+
+    Of differing versions with one update time the smallest counts, as in ``customer_history``.
+    """
+    fields = etl.CUSTOMER_COLUMNS[1:]
+    before = etl.nulled_feed(versions.where(F.col("updated_at") < F.lit(f"{day}T00:00:00Z").cast("timestamp")))
+    latest = F.min(F.struct((-F.unix_micros("updated_at")).alias("age"), *fields)).alias("state")
+    return (etl.customer_fields(before, ["updated_at"]).groupBy("source_customer_id").agg(latest)
+            .select("source_customer_id", *[F.col("state")[c].alias(c) for c in fields]).where(F.col("email").isNotNull()))
+
+
 def city_revenue_at_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales per city, each counted where its customer lived at the end of the day of sale.
 
