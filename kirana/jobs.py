@@ -69,12 +69,13 @@ def build_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten load counts of one batch, without assigning keys."""
-    feeds = load_feeds(spark, source_dir)
-    cust, prods = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
-    etl.validate_sources(cust, prods)
-    days = etl.customer_days(etl.clean_sales(feeds.sales), cust).agg(F.count("*").alias("orders"), F.sum("lines").alias("items")).first()
-    return etl.quality_report(feeds, loaded={"customers": cust, "products": prods},
-                              loaded_counts={"orders": days["orders"], "order_items": days["items"] or 0})
+    unique, counts = etl.unique_feeds(load_feeds(spark, source_dir))
+    cust = etl.customers_of(unique.customers)
+    products = unique.products.withColumnRenamed("product_id", "source_product_id")
+    etl.validate_sources(cust, products)
+    days = etl.customer_days(etl.parse_sales(unique.sales), cust).agg(F.count("*").alias("orders"), F.sum("lines").alias("items")).first()
+    loaded = (cust.count(), products.count(), days["orders"], days["items"] or 0)
+    return etl.quality_report(spark, counts | dict(zip(etl.QUALITY_METRICS[6:], loaded)))
 
 
 # --- sales reports ------------------------------------------------------------------

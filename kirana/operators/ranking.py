@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from kirana.session import ensure_checkpoint_dir
 
-KEY_BUCKETS = 4096
+# So many that a bucket of a table of 10^12 rows still suits one task; their offsets take a megabyte.
+KEY_BUCKETS = 1 << 16
 
 
 def _cols(cols: list[str | Column]) -> list[Column]:
@@ -30,24 +31,24 @@ def assign_dense_keys(df: DataFrame, id_col: str, order_by: list[str], start: in
     """Add ``id_col`` numbering the rows densely from ``start``, independent of partitioning.
 
     Rows are hashed into ``buckets`` by the ``order_by`` columns, numbered within a
-    bucket in ``order_by`` order, and shifted by the row count of all lower buckets.
+    bucket by hash (rows of one hash in ``order_by`` order), and shifted by the row
+    count of all lower buckets. Sorting so compares one number for nearly all rows.
     ``order_by`` must be a total order over the rows (e.g. every column) for the
     numbering to be repeatable. The bucket offsets are one row per bucket, so their
     broadcast is bounded by ``buckets`` whatever the data size.
     """
     keys = _cols(order_by)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    sized = df.withColumn("_kb", bucket)
+    sized = df.withColumn("_kh", F.xxhash64(*keys)).withColumn("_kb", F.pmod("_kh", F.lit(buckets)).cast("int"))
     counts = sized.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
     offsets = counts.select(
         "_kb",
         (F.sum("_kn").over(Window.orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1))).alias("_koff"),
     ).fillna({"_koff": 0})
-    numbered = sized.withColumn("_krn", F.row_number().over(Window.partitionBy("_kb").orderBy(*keys)))
+    numbered = sized.withColumn("_krn", F.row_number().over(Window.partitionBy("_kb").orderBy("_kh", *keys)))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (numbered.join(F.broadcast(offsets), "_kb")
             .withColumn(id_col, (start_col.cast("long") + F.col("_koff") + F.col("_krn") - 1).cast("long"))
-            .drop("_kb", "_krn", "_koff"))
+            .drop("_kh", "_kb", "_krn", "_koff"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def exact_median_value(df: DataFrame, value: str):
 
 
 def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
-    """Exact median of non-null ``value`` per group: ``group_cols..., n, median``.
+    """Exact median of non-null ``value`` per group: ``group_cols..., n, median, least, most``.
 
     The middle value, or the mean of the two middle values for an even count,
     computed exactly in decimal for decimal input. Values are first counted per
@@ -104,7 +105,7 @@ def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
     pos = global_positions(vc, [*group_cols, value], weight="_c", out="_cum")
     # Positions are global; each group's first position is its running start.
     per_group = pos.groupBy(*group_cols).agg(
-        F.sum("_c").alias("n"), F.min(F.col("_cum") - F.col("_c")).alias("_start")
+        F.sum("_c").alias("n"), F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.min(value).alias("least"), F.max(value).alias("most")
     )
     lo = F.floor((F.col("n") + 1) / 2).cast("long")
     hi = (F.floor(F.col("n") / 2) + 1).cast("long")
@@ -113,7 +114,8 @@ def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
     else:
         # One group: its size and start are two scalars, fetched once and used as literals.
         row = per_group.first()
-        marked = pos.withColumns({"n": F.lit(row["n"]).cast("long"), "_start": F.lit(row["_start"]).cast("long")})
+        marked = pos.withColumns({"n": F.lit(row["n"]).cast("long"), "_start": F.lit(row["_start"]).cast("long")} | {
+            c: F.lit(row[c]).cast(df.schema[value].dataType) for c in ("least", "most")})
     first = F.col("_cum") - F.col("_c") - F.col("_start") + 1
     last = F.col("_cum") - F.col("_start")
     # A global aggregate (no group columns) yields one row even without values.
@@ -121,13 +123,13 @@ def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
               .withColumn("_lo", F.when((first <= lo) & (lo <= last), F.col(value)))
               .withColumn("_hi", F.when((first <= hi) & (hi <= last), F.col(value)))
               .groupBy(*group_cols)
-              .agg(F.max("n").alias("n"), F.max("_lo").alias("_lo"), F.max("_hi").alias("_hi")))
+              .agg(*[F.max(c).alias(c) for c in ("n", "_lo", "_hi", "least", "most")]))
     dtype = df.schema[value].dataType
     if dtype.typeName() == "decimal":
         med = (F.col("_lo").cast("decimal(38,6)") + F.col("_hi").cast("decimal(38,6)")) / F.lit(2)
     else:
         med = (F.col("_lo").cast("double") + F.col("_hi").cast("double")) / F.lit(2.0)
-    return picked.select(*group_cols, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), med.alias("median"))
+    return picked.select(*group_cols, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), med.alias("median"), "least", "most")
 
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], value: str, k: int, rank_col: str = "rank",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.text import normalize_status, strip_unicode
-from kirana.operators.ranking import global_positions, top_k_with_ties
+from kirana.operators.ranking import global_positions, materialize, top_k_with_ties
 
 MONEY = "decimal(38,2)"
 
@@ -78,10 +78,10 @@ def spend_percentile_rank(orders: DataFrame) -> DataFrame:
     Spend values are counted first, then running counts over the sorted values
     give, per value, the customers strictly below and at or below it.
     """
-    spend = customer_spend(orders)
+    spend = materialize(customer_spend(orders))
     values = spend.groupBy("spend").agg(F.count(F.lit(1)).alias("_n"))
     pos = global_positions(values, ["spend"], weight="_n", out="_upto")
-    n = values.agg(F.sum("_n").alias("n")).first()["n"] or 0
+    n = pos.agg(F.max("_upto")).first()[0] or 0
     denom = F.lit(max(n - 1, 1)).cast("double")
     ranks = pos.select(
         "spend",
@@ -96,13 +96,11 @@ def rfm_scores(orders: DataFrame, groups: int = 5) -> DataFrame:
     Each measure numbers the customers 1..n over a total order (ties by source
     ID) with ``global_positions``; score = 1 + floor(groups * (row - 1) / n).
     """
-    ref = latest_order_day(orders)
-    per = (orders.groupBy("source_customer_id")
-           .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-                F.sum("total_amount").cast(MONEY).alias("monetary"))
-           .withColumn("recency_days", F.datediff(F.lit(ref), F.col("_last")).cast("int"))
-           .drop("_last"))
-    n = per.count()
+    per = materialize(orders.groupBy("source_customer_id")
+                      .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+                           F.sum("total_amount").cast(MONEY).alias("monetary")))
+    ref, n = per.agg(F.max("_last"), F.count(F.lit(1))).first()
+    per = per.withColumn("recency_days", F.datediff(F.lit(ref), F.col("_last")).cast("int")).drop("_last")
 
     def score(df: DataFrame, order, name: str) -> DataFrame:
         ranked = global_positions(df, [order, F.col("source_customer_id").asc()], out="_row")

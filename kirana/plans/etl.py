@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.functions.dates import parse_mixed_date
@@ -25,9 +25,11 @@ from kirana.functions.text import (
     parse_decimal_text,
     parse_integer_text,
 )
-from kirana.operators.cleaning import count_duplicates, dedupe_rows, impute_median, null_tokens_all
+from kirana.operators.cleaning import dedupe_rows, impute_median, null_tokens_all
 from kirana.operators.keys import assign_surrogate_keys, require_unique
+from kirana.session import new_work_dir
 from kirana.sources.feeds import Feeds
+from kirana.sources.tables import write_observed
 
 ORDER_STATUS = "Pending"
 
@@ -52,7 +54,12 @@ def clean_customers(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     Exact repeats are removed after missing tokens are nulled (missing equals
     missing). Email, names and city are kept exactly as given.
     """
-    return customer_fields(dedupe_rows(nulled_feed(raw)).where(F.col("email").isNotNull()), also)
+    return customers_of(dedupe_rows(nulled_feed(raw)), also)
+
+
+def customers_of(unique: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Cleaned customers from a feed without missing tokens and repeated rows."""
+    return customer_fields(unique.where(F.col("email").isNotNull()), also)
 
 
 def customer_fields(nulled: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +76,12 @@ def customer_fields(nulled: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Dedupe, impute missing prices with the exact median, zero-fill stock, normalize category."""
-    t = dedupe_rows(nulled_feed(raw)).select(
+    return products_of(dedupe_rows(nulled_feed(raw)))
+
+
+def products_of(unique: DataFrame) -> DataFrame:
+    """Cleaned products from a feed without missing tokens and repeated rows."""
+    t = unique.select(
         F.col("product_id").alias("source_product_id"),
         "product_name",
         normalize_category("category").alias("category"),
@@ -217,35 +229,24 @@ QUALITY_METRICS = [
 ]
 
 
-def _count_row(df: DataFrame, position: int, value: Column) -> DataFrame:
-    return df.agg(value.cast("long").alias("value")).select(
-        F.lit(position).cast("int").alias("position"),
-        F.lit(QUALITY_METRICS[position - 1]).alias("metric"), "value")
-
-
-def quality_report(feeds: Feeds, loaded: dict[str, DataFrame] | None = None,
-                   loaded_counts: dict[str, int] | None = None) -> DataFrame:
-    """The ten load counts: rows read, exact duplicates removed, rows loaded.
+def unique_feeds(feeds: Feeds) -> tuple[Feeds, dict[str, int]]:
+    """The feeds without missing tokens and repeated rows, stored for further steps, and the first six quality counts.
 
-    Duplicates are rows minus distinct rows after missing tokens are nulled.
-    ``loaded`` maps 'customers', 'products', 'orders', 'order_items' to the loaded
-    DataFrames; ``loaded_counts`` may give counts already known instead.
+    Each feed is read and shuffled once. Its repeats are counted while they are removed, and the counts are taken
+    while the rest is written.
     """
-    raws = [feeds.customers, feeds.products, feeds.sales]
-    parts = [_count_row(r, i + 1, F.count(F.lit(1))) for i, r in enumerate(raws)]
-    for i, r in enumerate(raws):
-        n = nulled_feed(r)
-        parts.append(_count_row(n, i + 4, count_duplicates(n)))
-    spark = feeds.customers.sparkSession
-    for i, name in enumerate(["customers", "products", "orders", "order_items"]):
-        pos = i + 7
-        if loaded_counts is not None and name in loaded_counts:
-            parts.append(spark.range(1).select(
-                F.lit(pos).cast("int").alias("position"), F.lit(QUALITY_METRICS[pos - 1]).alias("metric"),
-                F.lit(loaded_counts[name]).cast("long").alias("value")))
-        elif loaded is not None and name in loaded:
-            parts.append(_count_row(loaded[name], pos, F.count(F.lit(1))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored, counts = [], []
+    for raw in (feeds.customers, feeds.products, feeds.sales):
+        unique = nulled_feed(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        path = new_work_dir(raw.sparkSession, "unique-feed")
+        seen = write_observed(unique, lambda df: df.write.parquet(path), read=F.sum("_copies"), kept=F.count(F.lit(1)))
+        stored.append(raw.sparkSession.read.schema(raw.schema).parquet(path))
+        counts.append((seen["read"], seen["read"] - seen["kept"]))
+    read, repeated = zip(*counts)
+    return Feeds(*stored), dict(zip(QUALITY_METRICS, (*read, *repeated)))
+
+
+def quality_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The load counts by name as a table, in the order of ``QUALITY_METRICS``; those that are not known are left out."""
+    rows = [(i, name, counts[name]) for i, name in enumerate(QUALITY_METRICS, 1) if name in counts]
+    return spark.createDataFrame(rows, "position int, metric string, value long")

@@ -31,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.keys import foreign_key_violations, primary_key_violations
-from kirana.operators.ranking import materialize
 from kirana.plans import etl
 from kirana.schemas import TABLE_KEYS
 from kirana.sources.feeds import Feeds
-from kirana.sources.tables import path_exists
+from kirana.sources.tables import path_exists, write_observed
 
 TABLES = ["customers", "products", "orders", "order_items"]
+# Name in the quality report of the rows loaded into each table.
+LOADED = dict(zip(TABLES, etl.QUALITY_METRICS[6:]))
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("event", T.StringType()),
@@ -107,9 +108,10 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
     started = [r for r in log if r["run_id"] == run_id and r["event"] == "start"] if run_id else []
     committed: dict[str, int] = {}
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    feeds, counts = etl.unique_feeds(feeds)
     try:
-        customers_clean = etl.clean_customers(feeds.customers)
-        products_clean = etl.clean_products(feeds.products)
+        customers_clean = etl.customers_of(feeds.customers)
+        products_clean = etl.products_of(feeds.products)
         etl.validate_sources(customers_clean, products_clean)
         if started:
             bases = {t: started[0][f"{t}_base"] for t in TABLES}
@@ -119,7 +121,7 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
             bases = {t: max_committed_key(spark, target, t) for t in TABLES}
             _append_log(spark, target, run_id=run_id, event="start",
                         **{f"{t}_base": bases[t] for t in TABLES})
-        sales_clean = None
+        sales_clean = etl.parse_sales(feeds.sales)
         for table in TABLES:
             if table in committed:
                 continue
@@ -128,8 +130,6 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
             elif table == "products":
                 df = etl.keyed_products(products_clean, bases["products"] + 1)
             else:
-                if sales_clean is None:
-                    sales_clean = materialize(etl.clean_sales(feeds.sales))
                 customers = read_loaded(spark, target, "customers", run_id)
                 if table == "orders":
                     df = etl.build_orders(sales_clean, customers, start=bases["orders"] + 1)
@@ -137,23 +137,17 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
                     orders = read_loaded(spark, target, "orders", run_id)
                     products = read_loaded(spark, target, "products", run_id)
                     df = etl.build_order_items(sales_clean, orders, products, start=bases["order_items"] + 1)
-            _write_table(df, target, table, run_id)
-            rows = read_loaded_uncommitted(spark, target, table, run_id).count()
+            rows = write_observed(df, lambda rows: _write_table(rows, target, table, run_id), rows=F.count(F.lit(1)))["rows"]
             _append_log(spark, target, run_id=run_id, event="commit", table_name=table, rows=rows)
             committed[table] = rows
         _append_log(spark, target, run_id=run_id, event="finish")
     finally:
-        report = etl.quality_report(feeds, loaded_counts=committed)
+        report = etl.quality_report(spark, counts | {LOADED[t]: n for t, n in committed.items()})
         report.withColumn("complete", F.lit(len(committed) == len(TABLES))).write.mode("overwrite").parquet(
             f"{target}/_reports/run_id={run_id}")
     return spark.read.parquet(f"{target}/_reports/run_id={run_id}").select("position", "metric", "value")
 
 
-def read_loaded_uncommitted(spark: SparkSession, target: str, table: str, run_id: str) -> DataFrame:
-    """The rows one run wrote for a table, committed or not (used to count them before committing)."""
-    return spark.read.parquet(f"{target}/{table}/run_id={run_id}")
-
-
 def unfinished_runs(log: list) -> list[str]:
     """Runs that started and did not finish, oldest first."""
     started = {r["run_id"] for r in log if r["event"] == "start"}

@@ -65,12 +65,9 @@ def month_over_month_growth(orders: DataFrame) -> DataFrame:
 def median_order_value_by_month(orders: DataFrame) -> DataFrame:
     """Exact median, minimum and maximum order total per month."""
     monthly = orders.select(F.trunc("order_date", "month").alias("month"), "total_amount")
-    med = exact_median(monthly, "total_amount", ["month"])
-    ext = monthly.groupBy("month").agg(F.min("total_amount").alias("min_amount"),
-                                       F.max("total_amount").alias("max_amount"))
-    return (med.join(ext, "month", "inner")
-            .select("month", F.col("n").alias("orders"), F.col("median").cast("decimal(20,3)").alias("median_amount"),
-                    F.col("min_amount").cast("decimal(18,2)"), F.col("max_amount").cast("decimal(18,2)")))
+    return exact_median(monthly, "total_amount", ["month"]).select(
+        "month", F.col("n").alias("orders"), F.col("median").cast("decimal(20,3)").alias("median_amount"),
+        F.col("least").cast("decimal(18,2)").alias("min_amount"), F.col("most").cast("decimal(18,2)").alias("max_amount"))
 
 
 def _per_product_month(items: DataFrame, products: DataFrame, where: Column | None = None) -> DataFrame:

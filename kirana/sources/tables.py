@@ -6,7 +6,7 @@ rewritten, so readers of an older snapshot are never disturbed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -45,6 +45,16 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_observed(df: DataFrame, write, **measures: Column) -> dict[str, int]:
+    """Call ``write`` with ``df`` and return the aggregates ``measures`` of the rows that it wrote, without reading them again.
+
+    ``write`` must write all rows it is given, once.
+    """
+    seen = Observation()
+    write(df.observe(seen, *[value.alias(name) for name, value in measures.items()]))
+    return {name: value or 0 for name, value in seen.get.items()}
+
+
 def load_if_empty(df: DataFrame, path: str) -> bool:
     """Write ``df`` to ``path`` only if the target is absent or holds no rows; True if written.
 

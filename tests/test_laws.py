@@ -164,3 +164,19 @@ def test_stock_cover_of_invented_products(spark):
     sales = spark.sql("SELECT * FROM VALUES ('a', DATE'2024-12-31', 3), ('a', DATE'2024-10-03', 1), ('a', DATE'2024-10-02', 50), ('b', DATE'2024-12-30', NULL) AS t(source_product_id, transaction_date, quantity)")
     got = {r.source_product_id: (r.units_sold, r.days_of_cover) for r in trends.stock_cover(products, sales).collect()}
     assert got == {"a": (4, 225.0), "b": (0, None), "c": (0, None)}
+
+
+def test_quality_report_counts_what_was_read_dropped_and_loaded(spark, small_dir, tmp_path):
+    """The ten counts from the feeds themselves, for the report alone and for a load."""
+    feeds = load_feeds(spark, small_dir)
+    raws = [feeds.customers, feeds.products, feeds.sales]
+    read = [r.count() for r in raws]
+    sales, customers = etl.clean_sales(feeds.sales), etl.clean_customers(feeds.customers)
+    known = {r[0] for r in customers.select("source_customer_id").collect()}
+    lines = [(r[0], r[1]) for r in sales.select("source_customer_id", "transaction_date").collect() if r[0] in known]
+    want = [*read, *[n - len(set(map(tuple, etl.nulled_feed(r).collect()))) for n, r in zip(read, raws)],
+            customers.count(), etl.clean_products(feeds.products).count(), len(set(lines)), len(lines)]
+    assert min(want[3:6]) > 0
+    for report in (jobs.quality_report(spark, small_dir), jobs.run_etl(spark, small_dir, str(tmp_path))):
+        assert [tuple(r) for r in report.orderBy("position").collect()] == list(zip(range(1, 11), etl.QUALITY_METRICS, want))
+    assert load.table_counts(spark, str(tmp_path)).collect() == [(t, n) for t, n in zip(load.TABLES, want[6:])]
