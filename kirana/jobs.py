@@ -9,11 +9,13 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.plans import (
-    baskets, catalog, customers, etl, exports, history, learning, load, matching, prices, profiling, reports, spans, trends)
+    baskets, catalog, customers, etl, exports, history, identity, learning, load, matching, prices, profiling, reports, search, spans, trends)
 from kirana.operators import differences, layout
 from kirana.operators.keys import require_unique
 from kirana.operators.ranking import materialize
@@ -672,6 +674,46 @@ def product_catalog_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.match_products(products, _catalog(spark, source_dir), 0.5)
 
 
+def product_sales_and_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shop product's sales and returns beside what catalog reviewers say about it."""
+    feeds = load_feeds(spark, source_dir)
+    return matching.product_sales_and_reviews(
+        etl.clean_products(feeds.products), etl.clean_sales(feeds.sales), product_catalog_match(spark, source_dir), _catalog(spark, source_dir), load_new_reviews(spark, source_dir))
+
+
+def merge_duplicate_customers(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Accounts that share an email as one customer with all purchases; written as a table and read back."""
+    target = target or new_work_dir(spark, "merged-customers")
+    tables.write_snapshot(identity.merge_accounts(read_feed(spark, source_dir, "customer_versions"), clean_sales(spark, source_dir)), target)
+    return spark.read.parquet(target)
+
+
+def anonymous_sales_export(spark: SparkSession, source_dir: str, secret: str | None = None, k: int = 5, target: str | None = None) -> DataFrame:
+    """Sales without personal data or rare traits, written to a folder and read back.
+
+    Exports with one ``secret`` have the same customer keys. Without one, a random secret is used and forgotten.
+    """
+    target = target or new_work_dir(spark, "anonymous-sales")
+    states = history.customer_history(read_feed(spark, source_dir, "customer_versions"))
+    tables.write_snapshot(identity.anonymous_sales(clean_sales(spark, source_dir), states, secret or token_hex(32), k), target)
+    return spark.read.parquet(target)
+
+
+def search_catalog(spark: SparkSession, source_dir: str, searches: tuple[str, ...] = ("Wireless earbuds", "organic green tea", "running shoes for a gift"),
+                   k: int = 10, target: str | None = None) -> DataFrame:
+    """The products that match each search best, from a word index that is written first."""
+    target = target or new_work_dir(spark, "word-index")
+    index = search.word_index(_catalog(spark, source_dir))
+    tables.write_snapshot(index.repartitionByRange("word", "product_id").sortWithinPartitions("word", "product_id"), target)
+    return search.search_index(spark.read.parquet(target), list(searches), k)
+
+
+def unusual_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a category sold far more or less than usual for that weekday."""
+    feeds = load_feeds(spark, source_dir)
+    return trends.unusual_sales_days(etl.clean_sales(feeds.sales), etl.clean_products(feeds.products))
+
+
 def export_order_documents(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """One JSON document per order with its customer and items embedded, read back."""
     target = target or new_work_dir(spark, "order-documents")

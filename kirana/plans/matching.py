@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kirana.functions.text import strip_unicode
+from kirana.functions.text import normalize_status, strip_unicode
 
 # Names of more distinct words than this are compared pair by pair; shorter ones meet on shared word sets.
 SHORT_NAME = 8
@@ -87,3 +87,24 @@ def match_products(products: DataFrame, catalog: DataFrame, min_similarity: floa
     return (short.unionByName(long).where(F.col("similarity") >= min_similarity)
             .groupBy("source_product_id").agg(closest.alias("c"))
             .select("source_product_id", "c.catalog_product_id", (-F.col("c.distance")).alias("similarity")))
+
+
+def product_sales_and_reviews(products: DataFrame, sales: DataFrame, matches: DataFrame, catalog: DataFrame, new_reviews: DataFrame) -> DataFrame:
+    """Each shop product's sales and returns beside the reviews of the catalog product that ``matches`` gives it.
+
+    A review that a repeated document or a submitted review states again counts once. Sales and reviews are summed for each
+    product before they meet. Of several rows of one product, the smallest name and category count.
+    """
+    named = products.groupBy("source_product_id").agg(F.min(F.struct("product_name", "category")).alias("p"))
+    returned = F.count(F.when(normalize_status("status") == "Returned", 1))
+    sold = sales.groupBy("source_product_id").agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"),
+                                                  (returned / F.count("*")).alias("returned_share"))
+    embedded = catalog.select("product_id", F.explode("reviews").alias("r")).select("product_id", "r.user_id", "r.rating", "r.comment", "r.date")
+    submitted = new_reviews.select("product_id", "user_id", "rating", "comment", F.date_format("review_time", "yyyy-MM-dd").alias("date"))
+    reviewed = (embedded.unionByName(submitted).distinct().groupBy(F.col("product_id").alias("catalog_product_id"))
+                .agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating")))
+    none = lambda c: F.coalesce(c, F.lit(0))
+    return (named.join(sold, "source_product_id", "left")
+            .join(matches.select("source_product_id", "catalog_product_id"), "source_product_id", "left").join(reviewed, "catalog_product_id", "left")
+            .select("source_product_id", "p.product_name", "p.category", none("sales").alias("sales"), none("units").cast("long").alias("units"),
+                    none("revenue").cast("decimal(38,2)").alias("revenue"), "returned_share", "catalog_product_id", none("reviews").alias("reviews"), "avg_rating"))

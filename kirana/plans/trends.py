@@ -226,3 +226,27 @@ def stock_cover(products: DataFrame, sales: DataFrame, days: int = 90) -> DataFr
             .select("source_product_id", "product_name", "category", "stock_quantity",
                     F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"))
             .withColumn("days_of_cover", F.when(F.col("units_sold") > 0, F.col("stock_quantity").cast("double") * days / F.col("units_sold"))))
+
+
+def unusual_sales_days(sales: DataFrame, products: DataFrame, weeks: int = 8, factor: float = 2, min_difference: int = 5) -> DataFrame:
+    """Each category's number of sales per day, the median of that weekday in the ``weeks`` before, and whether they differ much.
+
+    Much is at least ``min_difference`` sales and at least ``factor`` times as many or few. A category's first days have too little
+    before them and are left out. Days without sales count 0.
+    """
+    category = products.groupBy("source_product_id").agg(F.min("category").alias("category"))
+    counts = (sales.groupBy("source_product_id", F.col("transaction_date").alias("day")).agg(F.count("*").alias("n"))
+              .join(category, "source_product_id", "left")
+              .groupBy(F.coalesce("category", F.lit("Unmatched")).alias("category"), "day").agg(F.sum("n").alias("n")))
+    # From here on there is one row for each category and day.
+    spans = counts.groupBy("category").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    latest = F.max("last").over(Window.partitionBy())  # one row for each category
+    calendar = spans.withColumn("last", latest).select("category", "first", F.explode(F.sequence("first", "last")).alias("day"))
+    in_time = Window.partitionBy("category").orderBy("day")
+    filled = calendar.join(counts, ["category", "day"], "left").withColumn("sales", F.coalesce("n", F.lit(0)))
+    before = F.array_sort(F.array(*[F.lag("sales", 7 * w).over(in_time) for w in range(1, weeks + 1)]))
+    expected = (before[(weeks - 1) // 2] + before[weeks // 2]) / 2
+    far = ((F.abs(F.col("sales") - F.col("expected")) >= min_difference)
+           & ((F.col("sales") >= factor * F.col("expected")) | (F.col("sales") <= F.col("expected") / factor)))
+    return (filled.withColumn("expected", expected.cast("double")).where(F.datediff("day", "first") >= 7 * weeks)
+            .select("category", "day", "sales", "expected", far.alias("unusual")))
