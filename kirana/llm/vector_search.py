@@ -4,20 +4,24 @@ A component of a query is a term, and its column of the other vectors is the ter
 terms are split by the largest score they can add: the essential ones are read for every vector; the others together
 cannot lift a vector over the k-th best score so far, so they are only looked up where the essential part is high
 enough, and only while the vector stays competitive.
+
+Queries are dealt into blocks and vectors into shards. Every block meets every shard in a task of its own, so neither the
+driver nor any task holds all of either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries sent to the executors at once, some 10 MB at 64 components. More queries take more passes.
-QUERY_BLOCK = 20_000
-SHARD_ROWS = 8192
+#: Queries in a block and vectors in a shard, some 4 MB each at 64 components.
+BLOCK_ROWS, SHARD_ROWS = 8192, 8192
+#: Vectors searched at once; what they score is a bound for the next ones.
+STEP_ROWS = 2048
 #: Terms looked up between two checks of what is still competitive.
 PROBE = 8
 
@@ -65,29 +69,42 @@ class Shard:
         return rows, scores
 
 
-def _search(queries, k: int, scale: float):
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, wanted = queries.value
+def meet_in_cells(queries: DataFrame, vectors: DataFrame, block_rows: int, shard_rows: int, search: Callable[[pa.Table, pa.Table], pa.Table],
+                  schema: str) -> DataFrame:
+    """``search(queries, vectors)`` for each block of queries and shard of vectors, dealt by a hash of their ``id``."""
+    blocks, shards = -(-queries.count() // block_rows) or 1, -(-vectors.count() // shard_rows) or 1
+    deal = lambda x, own, n, other, m: x.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+    cell = ["block", "shard"]
+    return deal(queries, "block", blocks, "shard", shards).groupBy(*cell).cogroup(deal(vectors, "shard", shards, "block", blocks).groupBy(*cell)) \
+        .applyInArrow(search, schema)
+
+
+def _valid(table: pa.Table, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    table = table.combine_chunks()
+    vectors, rows = quantised(table["vector"].chunk(0) if len(table) else pa.array([], pa.list_(pa.float64())), scale)
+    return table["id"].to_numpy()[rows].astype(np.int64), vectors if vectors.size else np.zeros((len(rows), 1))
+
+
+def _search(k: int, scale: float):
+    def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        (own, wanted), (ids, held) = _valid(queries, scale), _valid(vectors, scale)
+        order = np.lexsort((*wanted.T[::-1], own))  # rows that repeat an id have the same order in every cell
+        own, wanted = own[order], wanted[order]
+        number = np.arange(len(own)) - np.searchsorted(own, own)
         best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0), np.zeros(0, np.int64))] * len(own)
-        for whole in batches:
-            for at in range(0, whole.num_rows, SHARD_ROWS):
-                batch = whole.slice(at, SHARD_ROWS)
-                vectors, rows = quantised(batch["vector"], scale)
-                if not vectors.size:
-                    vectors = np.zeros((len(rows), 1))
-                if len(rows):
-                    shard = Shard(batch["id"].to_numpy(zero_copy_only=False)[rows], vectors)
-                    for i, query in enumerate(wanted):
-                        scores, ids = best[i]
-                        found, new = shard.search(query, scores[-1] if len(scores) == k else -np.inf)
-                        other = shard.ids[found] != own[i]
-                        if other.any():
-                            scores, ids = np.concatenate([scores, new[other]]), np.concatenate([ids, shard.ids[found[other]]])
-                            top = np.lexsort((ids, -scores))[:k]
-                            best[i] = scores[top], ids[top]
+        for at in range(0, len(ids), STEP_ROWS):
+            shard = Shard(ids[at : at + STEP_ROWS], held[at : at + STEP_ROWS])
+            for i, query in enumerate(wanted):
+                scores, of = best[i]
+                found, new = shard.search(query, scores[-1] if len(scores) == k else -np.inf)
+                other = shard.ids[found] != own[i]
+                if other.any():
+                    scores, of = np.concatenate([scores, new[other]]), np.concatenate([of, shard.ids[found[other]]])
+                    top = np.lexsort((of, -scores))[:k]
+                    best[i] = scores[top], of[top]
         counts = [len(s) for s, _ in best]
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(own)), counts)), pa.array(np.repeat(own, counts)), pa.array(np.concatenate([np.zeros(0, np.int64), *(i for _, i in best)]).astype(np.int64)),
-                                          pa.array(np.concatenate([np.zeros(0), *(s for s, _ in best)]).astype(np.int64))], names=["number", "query_id", "vec_id", "score"])
+        joined = [np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in ([of for _, of in best], [s for s, _ in best])]
+        return pa.table(dict(zip(["number", "query_id", "vec_id", "score"], [np.repeat(number, counts), np.repeat(own, counts), *joined])))
 
     return search
 
@@ -98,21 +115,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: floa
 
     Components become floor(``scale`` x component), so scores are exact integers. Rows with a null id or vector, or a
     null or non-finite component, take no part; nor does a vector for the query of the same id. A query that is there
-    twice is answered twice. Each task keeps the best of what it reads, and those few are merged. Other columns are not
-    read.
+    twice is answered twice. Other columns are not read.
     """
-    spark = vectors.sparkSession
-    pick = lambda x: x.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).where(F.col("id").isNotNull())
-    vectors, queries = pick(vectors), pick(queries)
-    blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    out = None
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        column = asked["vector"].chunk(0) if len(asked) else pa.array([], pa.list_(pa.float64()))
-        wanted, rows = quantised(column, scale)
-        sent = spark.sparkContext.broadcast((asked["id"].to_numpy()[rows].astype(np.int64), wanted))
-        found = vectors.mapInArrow(_search(sent, k, scale), "number long, query_id long, vec_id long, score long")
-        order = Window.partitionBy("query_id", "number").orderBy(F.desc("score"), "vec_id")
-        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-        out = found if out is None else out.unionByName(found)
-    return out
+    pick = lambda x: x.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")).dropna()
+    found = meet_in_cells(pick(queries), pick(vectors), BLOCK_ROWS, SHARD_ROWS, _search(k, scale), "number long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "number").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,15 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kirana.llm import vector_search
 from kirana.llm.vector_search import top_matches
 
 
-@pytest.mark.parametrize("block", [20_000, 7])
+@pytest.mark.parametrize("block", [8192, 7])
 def test_matches_the_full_product(spark, monkeypatch, block):
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", block)
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
+    monkeypatch.setattr(vector_search, "STEP_ROWS", 30)
     rng = np.random.default_rng(3)
     x = rng.normal(0, 0.1, (700, 12)).astype(np.float32)
     x[50:80] = x[50]  # ties
@@ -25,5 +27,7 @@ def test_matches_the_full_product(spark, monkeypatch, block):
             want += [(q, r, i, -s) for r, (s, i) in enumerate(best, 1)]
     got = top_matches(table, table.where("vec_id % 20 = 0"))
     assert sorted(map(tuple, got.collect())) == sorted(want)
+    twice = table.where("vec_id in (20, 40)")
+    assert top_matches(table, twice.unionByName(twice.withColumn("vec_id", F.lit(20)))).groupBy("query_id").count().orderBy("query_id").collect() == [(20, 60), (40, 20)]
     assert top_matches(table.limit(0), table.limit(0)).count() == 0
     assert top_matches(table.where("vec_id < 5"), table.where("vec_id < 1")).count() == 4
