@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from kirana.llm import substring_dedup
 from kirana.llm.line_dedup import remove_repeated_lines
+from kirana.llm.repeats import identified
 from kirana.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, words string, spans int"
@@ -29,8 +31,9 @@ def made_up_texts(seed: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("size", [12, 50])
-def test_passages_match_brute_force(spark, size):
+@pytest.mark.parametrize("size, frequent", [(12, 64), (50, 64), (12, 2)])
+def test_passages_match_brute_force(spark, monkeypatch, size, frequent):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     rows = made_up_texts(size)
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t, _, _ in rows]
     least = {}
@@ -70,6 +73,27 @@ def test_lines_match_brute_force(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_windows_around_a_common_line_are_spread(spark):
+    """A line that every text holds gives its neighbourhood one anchor, but not one task."""
+    rng = random.Random(9)
+    some = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(40))
+    line = some()
+    rows = [(i, f"{some()} {line} {some()}") for i in range(2000)]
+    rows[7] = (7, rows[1500][1])
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(50)
+    runs = substring_dedup.candidate_runs(identified(documents)).groupBy("key").sum("windows").collect()
+    assert sum(r[1] for r in runs) > 50_000 and max(r[1] for r in runs) < 1000
+    assert [(r.doc_id, r.n_removed) for r in remove_repeated_passages(documents).where("n_removed > 0").collect()] == [(1500, 120)]
+
+
+def test_very_long_texts(spark):
+    once = " ".join(map(str, range(400_000)))
+    rows = spark.createDataFrame([(1, once), (2, "x " + once[: 2_000_000]), (3, once[-300:])], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeated_passages(rows).collect()}
+    words = len(once[:2_000_000].split())
+    assert got == {1: (400_000, 0), 2: (words + 1, words - (once[1_999_999] != " " and once[2_000_000] != " ")), 3: (43, 0)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none).count() == remove_repeated_lines(none).count() == 0
