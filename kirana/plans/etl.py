@@ -29,7 +29,6 @@ from kirana.operators.cleaning import dedupe_rows, impute_median, null_tokens_al
 from kirana.operators.keys import assign_surrogate_keys, require_unique
 from kirana.session import new_work_dir
 from kirana.sources.feeds import Feeds
-from kirana.sources.tables import write_observed
 
 ORDER_STATUS = "Pending"
 
@@ -232,16 +231,17 @@ QUALITY_METRICS = [
 def unique_feeds(feeds: Feeds) -> tuple[Feeds, dict[str, int]]:
     """The feeds without missing tokens and repeated rows, stored for further steps, and the first six quality counts.
 
-    Each feed is read and shuffled once. Its repeats are counted while they are removed, and the counts are taken
-    while the rest is written.
+    Each feed is read and shuffled once. Its repeats are counted while they are removed, in a column of their own, and
+    only that column is read to add them up.
     """
     stored, counts = [], []
     for raw in (feeds.customers, feeds.products, feeds.sales):
         unique = nulled_feed(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
         path = new_work_dir(raw.sparkSession, "unique-feed")
-        seen = write_observed(unique, lambda df: df.write.parquet(path), read=F.sum("_copies"), kept=F.count(F.lit(1)))
+        unique.write.parquet(path)
+        read, kept = raw.sparkSession.read.parquet(path).agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1))).first()
         stored.append(raw.sparkSession.read.schema(raw.schema).parquet(path))
-        counts.append((seen["read"], seen["read"] - seen["kept"]))
+        counts.append((read, read - kept))
     read, repeated = zip(*counts)
     return Feeds(*stored), dict(zip(QUALITY_METRICS, (*read, *repeated)))
 

@@ -34,7 +34,7 @@ from kirana.operators.keys import foreign_key_violations, primary_key_violations
 from kirana.plans import etl
 from kirana.schemas import TABLE_KEYS
 from kirana.sources.feeds import Feeds
-from kirana.sources.tables import path_exists, write_observed
+from kirana.sources.tables import path_exists
 
 TABLES = ["customers", "products", "orders", "order_items"]
 # Name in the quality report of the rows loaded into each table.
@@ -137,7 +137,8 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
                     orders = read_loaded(spark, target, "orders", run_id)
                     products = read_loaded(spark, target, "products", run_id)
                     df = etl.build_order_items(sales_clean, orders, products, start=bases["order_items"] + 1)
-            rows = write_observed(df, lambda rows: _write_table(rows, target, table, run_id), rows=F.count(F.lit(1)))["rows"]
+            _write_table(df, target, table, run_id)
+            rows = spark.read.parquet(f"{target}/{table}/run_id={run_id}").count()  # reads file footers only
             _append_log(spark, target, run_id=run_id, event="commit", table_name=table, rows=rows)
             committed[table] = rows
         _append_log(spark, target, run_id=run_id, event="finish")
