@@ -31,3 +31,18 @@ def test_matches_the_full_product(spark, monkeypatch, block):
     assert top_matches(table, twice.unionByName(twice.withColumn("vec_id", F.lit(20)))).groupBy("query_id").count().orderBy("query_id").collect() == [(20, 60), (40, 20)]
     assert top_matches(table.limit(0), table.limit(0)).count() == 0
     assert top_matches(table.where("vec_id < 5"), table.where("vec_id < 1")).count() == 4
+
+
+def test_large_components_and_short_queries(spark):
+    rng = np.random.default_rng(4)
+    x = np.floor(rng.normal(0, 1e7, (60, 12))).astype(np.float32).astype(float)
+    x[3] *= 1e20  # so large that its scores have no 64-bit number
+    rows = [(i, v.tolist()[: 5 if i % 20 == 0 else 12]) for i, v in enumerate(x)]
+    whole = {i: [64 * int(c) for c in v] for i, v in rows}
+    most = 2**63 - 1
+    want = []
+    for q in (0, 20, 40):
+        best = sorted((-max(-most, min(most, sum(a * b for a, b in zip(whole[q], w)))), i) for i, w in whole.items() if i != q)[:20]
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(best, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, top_matches(table, table.where("vec_id % 20 = 0")).collect())) == want
