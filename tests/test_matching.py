@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from kirana.plans import baskets, learning, matching
@@ -65,3 +66,15 @@ def test_scores_rank_regular_customers_above_lapsed_ones_and_ignore_later_orders
     assert again == pytest.approx(scores)
     assert learning.repurchase_scores(spark.createDataFrame([], schema)).collect() == []
     assert [r.score for r in learning.repurchase_scores(spark.createDataFrame(rows[:1], schema)).collect()] == []
+
+
+def test_best_items_are_those_of_all_products(spark, monkeypatch):
+    monkeypatch.setattr(learning, "BLOCK_USERS", 20)
+    monkeypatch.setattr(learning, "SHARD_ITEMS", 40)
+    monkeypatch.setattr(learning, "STEP_ITEMS", 8)
+    rng = np.random.default_rng(2)
+    users, items = rng.integers(-9, 10, (50, 4)), rng.integers(-9, 10, (90, 4)) * rng.integers(0, 5, (90, 1))
+    tables = [spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "id int, features array<float>") for x in (users, items)]
+    got = learning.best_items(*tables, 5).orderBy("user", "rank").collect()
+    assert [r.score for r in got] == [s for u in users for s in sorted((items @ u).tolist(), reverse=True)[:5]]
+    assert all(users[r.user] @ items[r.item] == r.score for r in got) and len({(r.user, r.item) for r in got}) == 250
