@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kirana import jobs
+from kirana.functions.dates import DATE_FORMATS, parse_mixed_date
 from kirana.operators.keys import DuplicateSourceKeyError
 from kirana.plans import catalog, etl, learning, load, reports, trends
 from kirana.sources.feeds import load_feeds
@@ -180,3 +181,20 @@ def test_quality_report_counts_what_was_read_dropped_and_loaded(spark, small_dir
     for report in (jobs.quality_report(spark, small_dir), jobs.run_etl(spark, small_dir, str(tmp_path))):
         assert [tuple(r) for r in report.orderBy("position").collect()] == list(zip(range(1, 11), etl.QUALITY_METRICS, want))
     assert load.table_counts(spark, str(tmp_path)).collect() == [(t, n) for t, n in zip(load.TABLES, want[6:])]
+
+
+def test_tables_of_a_model_are_not_computed_from_the_feeds_again(spark, small_dir):
+    m = jobs.model(spark, small_dir)
+    for table in (m.sales_clean, m.orders, m.items):
+        assert not [f for f in table.inputFiles() if "_raw" in f]
+
+
+def test_dates_are_read_as_if_every_layout_were_tried(spark):
+    # Invented texts, most of them no dates.
+    parts = ["1", "01", "13", "31", "2024", "02024", "24", "+2024", "-2024", "", " 2"]
+    texts = [(f"{a}{s}{b}{t}{c}",) for a in parts for b in parts for c in parts for s in "-/" for t in "-/"]
+    every = F.coalesce(*[F.try_to_date("text", layout) for layout in DATE_FORMATS])
+    read = spark.createDataFrame(texts, "text string").select(every.alias("want"), parse_mixed_date("text").alias("got"),
+                                                              parse_mixed_date(F.lit("5.1.2024"), ["d.M.yyyy"]).alias("other"))
+    assert read.where("want IS NOT NULL").count() > 50
+    assert read.where("NOT (want <=> got) OR other IS NULL").isEmpty()
