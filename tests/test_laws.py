@@ -189,6 +189,10 @@ def test_tables_of_a_model_are_not_computed_from_the_feeds_again(spark, small_di
         assert not [f for f in table.inputFiles() if "_raw" in f]
 
 
+def test_repurchase_scores_are_not_computed_from_the_feeds_again(spark, small_dir):
+    assert not [f for f in jobs.repurchase_prediction(spark, small_dir).inputFiles() if "_raw" in f]
+
+
 def test_dates_are_read_as_if_every_layout_were_tried(spark):
     # Invented texts, most of them no dates.
     parts = ["1", "01", "13", "31", "2024", "02024", "24", "+2024", "-2024", "", " 2"]
