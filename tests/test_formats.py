@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 from kirana import jobs
+from kirana.schemas import FEED_SCHEMAS
+from kirana.sources.feeds import scan_json_documents
 
 CUSTOMERS = '''customer_id,first_name,last_name,email,phone,city,registration_date
 C1,"Ann ""A.""",Rao,ann@example.com,0123456789," Pune, old
@@ -43,3 +45,17 @@ def test_json_array_loads_once(spark, tmp_path):
         assert str(rows[0].price) == "1234567890.12" and rows[0].reviews == [] and rows[0].tags == ["b", "a", "b"]
         assert [tuple(e) for e in rows[0].specifications] == [("a", "1"), ("z", None)] and rows[1].specifications is None
         assert rows[0].created_at.microsecond == 678901
+
+
+def test_json_array_of_one_document_a_line_is_read_by_several_tasks(spark, tmp_path):
+    docs = [{"product_id": f"P{i}", "name": f"Tea, [{i}],", "tags": ["a", "]"], "price": 1.5} for i in range(2000)]
+    (tmp_path / "lines.json").write_text("[" + ",\n".join(map(json.dumps, docs)) + "\n]\n")
+    (tmp_path / "indented.json").write_text(json.dumps(docs, indent=1))
+    lines, indented = (scan_json_documents(spark, str(tmp_path / f"{name}.json"), FEED_SCHEMAS["catalog_docs"]) for name in ("lines", "indented"))
+    assert sorted((r.product_id, r.name, r.tags) for r in lines.collect()) == sorted((d["product_id"], d["name"], d["tags"]) for d in docs)
+    assert sorted(indented.select("product_id", "name", "price").collect()) == sorted(lines.select("product_id", "name", "price").collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert scan_json_documents(spark, str(tmp_path / "lines.json"), FEED_SCHEMAS["catalog_docs"]).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
