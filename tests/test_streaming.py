@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kirana import jobs
 from kirana.functions.text import normalize_status
 from kirana.plans import catalog, etl
+from kirana.schemas import SALES_RAW
 from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
 from kirana.streaming import sales as sales_streams
 from kirana.streaming.common import read_feed_stream
@@ -24,6 +25,29 @@ def test_sales_ingest_matches_batch_orders(spark, small_dir):
     assert_same_rows(got, want)
 
 
+def test_sales_ingest_spreads_the_sales_of_one_customer(spark, tmp_path):
+    """Made-up sales of one customer, one product and one day."""
+    at = dt.datetime(2024, 3, 5)
+    rows = [(f"T{i}", "C1", "P1", "1", "2.50", "2024-03-05", "Completed", at + dt.timedelta(seconds=i)) for i in range(20000)]
+    spark.createDataFrame(rows, SALES_RAW).repartition(4).write.parquet(str(tmp_path / "sales"))
+    customers = spark.createDataFrame([("C1",)], "source_customer_id string")
+    products = spark.createDataFrame([("P1", 1)], "source_product_id string, product_id long")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        sales_streams.ingest_sales(read_feed_stream(spark, str(tmp_path / "sales"), "sales_raw"), customers, products,
+                                   str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    order = sales_streams.ingested_orders(spark, str(tmp_path / "out")).first()
+    assert (order["items"], str(order.total_amount)) == (20000, "50000.00")
+    files = list((tmp_path / "out/items").glob("batch_id=*/order_month=2024-03-01/*.parquet"))
+    assert len(files) > 1
+
+
 def test_running_spend_matches_batch(spark, small_dir):
     got = jobs.stream_customer_running_spend(spark, small_dir).collect()
     sales = etl.clean_sales(load_feeds(spark, small_dir).sales)
