@@ -13,7 +13,7 @@ from kirana.plans import catalog, etl
 from kirana.schemas import SALES_RAW
 from kirana.sources.feeds import load_catalog_docs, load_feeds, load_new_reviews
 from kirana.streaming import sales as sales_streams
-from kirana.streaming.common import read_feed_stream
+from kirana.streaming.common import read_feed_stream, write_batch
 from tests.oracle import assert_same_rows
 
 
@@ -48,6 +48,18 @@ def test_sales_ingest_spreads_the_sales_of_one_customer(spark, tmp_path):
     assert len(files) > 1
 
 
+def test_a_batch_is_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    write_batch(spark.range(0, 10, 1, 1).mapInArrow(counted, "id long"), str(tmp_path / "out"), 0)
+    assert (seen.value, spark.read.parquet(str(tmp_path / "out")).count()) == (10, 10)
+
+
 def test_running_spend_matches_batch(spark, small_dir):
     got = jobs.stream_customer_running_spend(spark, small_dir).collect()
     sales = etl.clean_sales(load_feeds(spark, small_dir).sales)
