@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.operators.ranking import assign_dense_keys
+from kirana.operators.ranking import assign_dense_keys, store
 from kirana.plans import etl
 from kirana.plans.reports import full_name
 from kirana.sources.feeds import Feeds
@@ -45,17 +45,17 @@ def incremental_order_merge(spark: SparkSession, feeds: Feeds, target: str,
     each side suffices. Writes the first orders, the merged orders and the items
     of both loads below ``target``; returns the merged orders.
     """
-    customers, products = etl.clean_customers(feeds.customers), etl.clean_products(feeds.products)
+    customers, products = store(etl.clean_customers(feeds.customers)), store(etl.clean_products(feeds.products))
     etl.validate_sources(customers, products)
     customers, products = etl.keyed_customers(customers), etl.keyed_products(products)
     before = F.col("received_at") < F.lit(cutoff)
-    first_sales = etl.clean_sales(feeds.sales.where(before))
+    first_sales = store(etl.clean_sales(feeds.sales.where(before)))
     first_orders = etl.build_orders(first_sales, customers)
     first_orders.write.parquet(f"{target}/orders_first")
     orders1 = spark.read.parquet(f"{target}/orders_first")
     etl.build_order_items(first_sales, orders1, products).write.parquet(f"{target}/order_items")
 
-    late_sales = etl.clean_sales(feeds.sales.where(~before))
+    late_sales = store(etl.clean_sales(feeds.sales.where(~before)))
     late_days = etl.customer_days(late_sales, customers)
     o = orders1.select("order_id", "source_customer_id", "order_date", F.col("total_amount").alias("_t1"))
     merged = o.join(late_days.select("source_customer_id", "order_date", F.col("total_amount").alias("_t2")),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from kirana.plans import etl
+from kirana.plans import etl, exports
+from kirana.sources.feeds import Feeds, load_feeds
 
 
 def _counted(df):
@@ -26,3 +27,10 @@ def test_orders_compute_the_sales_once(spark):
     assert sorted(o.order_id for o in orders) == list(range(1, 31))
     assert all(o.source_customer_id == f"C{o.customer_id - 1}" for o in orders)
     assert seen.value == 100
+
+
+def test_incremental_merge_computes_the_sales_once_for_each_load(spark, small_dir, tmp_path):
+    feeds = load_feeds(spark, small_dir)
+    counted, seen = _counted(feeds.sales)
+    exports.incremental_order_merge(spark, Feeds(feeds.customers, feeds.products, counted), str(tmp_path / "merged"))
+    assert seen.value == 2 * feeds.sales.count()
