@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from kirana.operators.keys import foreign_key_violations, primary_key_violations
 from kirana.plans import etl
 from kirana.schemas import TABLE_KEYS
+from kirana.session import new_work_dir
 from kirana.sources.feeds import Feeds
 from kirana.sources.tables import path_exists
 
@@ -108,7 +109,7 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
     started = [r for r in log if r["run_id"] == run_id and r["event"] == "start"] if run_id else []
     committed: dict[str, int] = {}
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    feeds, counts = etl.unique_feeds(feeds)
+    feeds, counts = etl.unique_feeds(feeds, new_work_dir(spark, "unique-feeds"))
     try:
         customers_clean = etl.customers_of(feeds.customers)
         products_clean = etl.products_of(feeds.products)
@@ -121,7 +122,7 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
             bases = {t: max_committed_key(spark, target, t) for t in TABLES}
             _append_log(spark, target, run_id=run_id, event="start",
                         **{f"{t}_base": bases[t] for t in TABLES})
-        sales_clean = etl.parse_sales(feeds.sales)
+        sales_clean = etl.loadable_sales(feeds.sales)
         for table in TABLES:
             if table in committed:
                 continue

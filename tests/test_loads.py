@@ -34,3 +34,24 @@ def test_incremental_merge_computes_the_sales_once_for_each_load(spark, small_di
     counted, seen = _counted(feeds.sales)
     exports.incremental_order_merge(spark, Feeds(feeds.customers, feeds.products, counted), str(tmp_path / "merged"))
     assert seen.value == 2 * feeds.sales.count()
+
+
+def test_items_of_invented_sales_are_joined_and_numbered_once(spark):
+    # Made-up sales; C6 is no customer, P4 no product.
+    sales = spark.sql("SELECT concat('T', id) AS transaction_id, concat('C', id % 7) AS source_customer_id, concat('P', id % 5) AS source_product_id,"
+                      " int(id) AS quantity, CAST(2 AS decimal(12,2)) AS unit_price, date_add(DATE'2024-01-01', int(id % 3)) AS transaction_date,"
+                      " 'Completed' AS status, CAST(2 * id AS decimal(18,2)) AS subtotal, current_timestamp() AS received_at FROM range(210)")
+    customers = spark.sql("SELECT concat('C', id) AS source_customer_id, id + 1 AS customer_id FROM range(6)")
+    products = spark.sql("SELECT concat('P', id) AS source_product_id, id + 1 AS product_id FROM range(4)")
+    orders = etl.build_orders(sales.unionByName(sales.limit(1)), customers, start=50)
+    items = etl.build_order_items(sales, orders, products, start=11)
+    assert items.inputFiles() and all("kirana-stored" in f for f in items.inputFiles())
+    keys = {(o.source_customer_id, o.order_date): o.order_id for o in orders.collect()}
+    got = items.collect()
+    assert sorted(i.order_item_id for i in got) == list(range(11, 191))
+    assert sorted(int(i.transaction_id[1:]) for i in got) == [n for n in range(210) if n % 7 != 6]
+    for i in got:
+        n = int(i.transaction_id[1:])
+        assert i.order_id == keys[f"C{n % 7}", i.order_date]
+        assert (i.source_product_id, i.product_id) == ((f"P{n % 5}", n % 5 + 1) if n % 5 < 4 else (None, None))
+        assert (i.quantity, i.subtotal) == (n, 2 * n)
