@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("customers_base", T.LongType()), T.StructField("products_base", T.LongType()),
     T.StructField("orders_base", T.LongType()), T.StructField("order_items_base", T.LongType()),
     T.StructField("at", T.TimestampType()),
+    # Where the run stored its feeds, and how many rows it had read for them.
+    T.StructField("feeds", T.StringType()), T.StructField("feed_rows", T.LongType()),
 ])
 
 
@@ -98,18 +100,33 @@ def _write_table(df: DataFrame, target: str, table: str, run_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{target}/{table}/run_id={run_id}")
 
 
+def _rows_read(counts: dict[str, int]) -> int:
+    return sum(counts[name] for name in etl.QUALITY_METRICS[:3])
+
+
+def _feeds_of_run(spark: SparkSession, feeds: Feeds, start: Row) -> tuple[Feeds, dict[str, int]] | None:
+    """The feeds that a run stored before it stopped, with their counts, or None if they are no longer whole."""
+    if not start["feeds"] or not all(path_exists(spark, f"{start['feeds']}/{name}") for name in vars(feeds)):
+        return None
+    stored = etl.stored_feeds(feeds, start["feeds"])
+    return stored if _rows_read(stored[1]) == start["feed_rows"] else None
+
+
 def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None = None) -> DataFrame:
     """Load the feeds into ``target`` and return the quality report of the run.
 
     With ``run_id`` of an unfinished run, the run is resumed: committed tables
-    are skipped, the rest are rewritten with the run's recorded key offsets.
+    are skipped, the rest are rewritten with the run's recorded key offsets, from
+    the feeds that the run has stored, as long as these are whole.
     The quality report is written also when the run fails.
     """
     log = read_log(spark, target)
     started = [r for r in log if r["run_id"] == run_id and r["event"] == "start"] if run_id else []
     committed: dict[str, int] = {}
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    feeds, counts = etl.unique_feeds(feeds, new_work_dir(spark, "unique-feeds"))
+    stored = _feeds_of_run(spark, feeds, started[0]) if started else None
+    folder = new_work_dir(spark, "unique-feeds")
+    feeds, counts = stored or etl.unique_feeds(feeds, folder)
     try:
         customers_clean = etl.customers_of(feeds.customers)
         products_clean = etl.products_of(feeds.products)
@@ -120,7 +137,7 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
                          if r["run_id"] == run_id and r["event"] == "commit"}
         else:
             bases = {t: max_committed_key(spark, target, t) for t in TABLES}
-            _append_log(spark, target, run_id=run_id, event="start",
+            _append_log(spark, target, run_id=run_id, event="start", feeds=folder, feed_rows=_rows_read(counts),
                         **{f"{t}_base": bases[t] for t in TABLES})
         sales_clean = etl.loadable_sales(feeds.sales)
         for table in TABLES:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from kirana.plans import etl, exports
+import pytest
+
+from kirana.plans import etl, exports, load
 from kirana.sources.feeds import Feeds, load_feeds
 
 
@@ -55,3 +57,19 @@ def test_items_of_invented_sales_are_joined_and_numbered_once(spark):
         assert i.order_id == keys[f"C{n % 7}", i.order_date]
         assert (i.source_product_id, i.product_id) == ((f"P{n % 5}", n % 5 + 1) if n % 5 < 4 else (None, None))
         assert (i.quantity, i.subtotal) == (n, 2 * n)
+
+
+def test_resumed_load_reads_the_feeds_that_the_stopped_one_stored(spark, small_dir, tmp_path, monkeypatch):
+    feeds, target = load_feeds(spark, small_dir), str(tmp_path / "target")
+    rows = feeds.sales.count()
+    counted, seen = _counted(feeds.sales)
+    feeds = Feeds(feeds.customers, feeds.products, counted)
+
+    def stopped(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(load, "_write_table", stopped)
+        load.run_etl(spark, feeds, target)
+    report = load.resume_etl(spark, feeds, target)
+    assert seen.value == rows == report.where("position = 3").first()["value"]
