@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kirana import jobs
 from kirana.plans import etl, exports, load
 from kirana.sources.feeds import Feeds, load_feeds
 
@@ -73,3 +74,8 @@ def test_resumed_load_reads_the_feeds_that_the_stopped_one_stored(spark, small_d
         load.run_etl(spark, feeds, target)
     report = load.resume_etl(spark, feeds, target)
     assert seen.value == rows == report.where("position = 3").first()["value"]
+
+
+def test_order_documents_are_written_compressed(spark, small_dir, tmp_path):
+    assert jobs.export_order_documents(spark, small_dir, str(tmp_path / "documents")).count() > 0
+    assert all(f.name.endswith(".json.gz") for f in (tmp_path / "documents").glob("part-*"))
