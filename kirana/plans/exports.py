@@ -47,33 +47,29 @@ def incremental_order_merge(spark: SparkSession, feeds: Feeds, target: str,
     """
     customers, products = store(etl.clean_customers(feeds.customers)), store(etl.clean_products(feeds.products))
     etl.validate_sources(customers, products)
-    customers, products = etl.keyed_customers(customers), etl.keyed_products(products)
+    keyed, products = etl.keyed_customers(customers), store(etl.keyed_products(products))
     before = F.col("received_at") < F.lit(cutoff)
     first_sales = store(etl.clean_sales(feeds.sales.where(before)))
-    first_orders = etl.build_orders(first_sales, customers)
-    first_orders.write.parquet(f"{target}/orders_first")
+    first_days = store(etl.customer_days(first_sales, keyed, ["customer_id"]))
+    etl.build_orders(first_sales, keyed, days=first_days).write.parquet(f"{target}/orders_first")
     orders1 = spark.read.parquet(f"{target}/orders_first")
-    etl.build_order_items(first_sales, orders1, products).write.parquet(f"{target}/order_items")
+    etl.build_order_items(first_sales, orders1, products, days=first_days).write.parquet(f"{target}/order_items")
 
     late_sales = store(etl.clean_sales(feeds.sales.where(~before)))
-    late_days = etl.customer_days(late_sales, customers)
-    o = orders1.select("order_id", "source_customer_id", "order_date", F.col("total_amount").alias("_t1"))
-    merged = o.join(late_days.select("source_customer_id", "order_date", F.col("total_amount").alias("_t2")),
-                    ["source_customer_id", "order_date"], "full_outer")
-    top = orders1.agg(F.max("order_id").alias("m")).first()["m"] or 0
-    existing = merged.where(F.col("order_id").isNotNull())
-    fresh = assign_dense_keys(merged.where(F.col("order_id").isNull()).drop("order_id"), "order_id",
-                              ["source_customer_id", "order_date"], start=top + 1)
-    both = existing.unionByName(fresh).select(
-        "order_id", "source_customer_id", "order_date",
-        (F.coalesce("_t1", F.lit(0)) + F.coalesce("_t2", F.lit(0))).cast("decimal(18,2)").alias("total_amount"),
-        F.col("_t1").isNotNull().alias("in_first_load"))
-    both.write.parquet(f"{target}/orders_merged")
+    late_days = store(etl.customer_days(late_sales, customers))
+    day = ["source_customer_id", "order_date"]
+    # Orders and items of the first load are numbered from 1 without gaps.
+    orders, items = first_days.agg(F.count(F.lit(1)), F.coalesce(F.sum("lines"), F.lit(0))).first()
+    # Stored, as numbering reads the rows twice.
+    new_days = store(late_days.drop("lines").join(orders1, day, "left_anti"))
+    fresh = assign_dense_keys(new_days, "order_id", day, start=orders + 1).withColumn("in_first_load", F.lit(False))
+    late = F.coalesce(late_days["total_amount"], F.lit(0))
+    existing = orders1.join(late_days, day, "left").select(
+        "order_id", *day, (orders1["total_amount"] + late).cast("decimal(18,2)").alias("total_amount"), F.lit(True).alias("in_first_load"))
+    existing.unionByName(fresh).write.parquet(f"{target}/orders_merged")
     merged_orders = spark.read.parquet(f"{target}/orders_merged")
-    heads = merged_orders.select("order_id", "source_customer_id", "order_date")
-    item_start = spark.read.parquet(f"{target}/order_items").agg(F.max("order_item_id")).first()[0] or 0
-    etl.build_order_items(late_sales, heads, products, start=item_start + 1).write.mode("append").parquet(
-        f"{target}/order_items")
+    heads = merged_orders.select("order_id", *day)
+    etl.build_order_items(late_sales, heads, products, start=items + 1, days=late_days).write.mode("append").parquet(f"{target}/order_items")
     return merged_orders
 
 

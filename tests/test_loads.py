@@ -39,6 +39,38 @@ def test_incremental_merge_computes_the_sales_once_for_each_load(spark, small_di
     assert seen.value == 2 * feeds.sales.count()
 
 
+def test_incremental_merge_computes_the_days_of_each_load_once(spark, small_dir, tmp_path, monkeypatch):
+    feeds, target, days, computed = load_feeds(spark, small_dir), str(tmp_path / "merged"), etl.customer_days, []
+
+    def watched(*args):
+        found, seen = _counted(days(*args))
+        computed.append((days(*args), seen))
+        return found
+
+    monkeypatch.setattr(etl, "customer_days", watched)
+    merged = exports.incremental_order_merge(spark, feeds, target)
+    assert len(computed) == 2 and all(seen.value == found.count() > 0 for found, seen in computed)
+    # Both tables are numbered without gaps over the two loads, and every item is in the order of its customer and day.
+    items = spark.read.parquet(f"{target}/order_items")
+    assert sorted(o.order_id for o in merged.select("order_id").collect()) == list(range(1, merged.count() + 1))
+    assert sorted(i.order_item_id for i in items.select("order_item_id").collect()) == list(range(1, items.count() + 1))
+    assert items.join(merged, ["order_id", "source_customer_id", "order_date"]).count() == items.count()
+    assert items.count() == sum(found.agg({"lines": "sum"}).first()[0] for found, _ in computed)
+
+
+def test_items_get_the_same_numbers_from_the_lines_of_their_days(spark):
+    # Made-up sales, some of them twice or without a quantity; C4 is no customer, P2 no product, and two products have no ID.
+    sales = spark.sql("SELECT concat('T', id) AS transaction_id, concat('C', id % 5) AS source_customer_id, concat('P', id % 3) AS source_product_id,"
+                      " IF(id % 4 = 0, NULL, int(id)) AS quantity, CAST(2 AS decimal(12,2)) AS unit_price,"
+                      " date_add(DATE'2024-01-01', int(id % 7)) AS transaction_date, CAST(id AS decimal(18,2)) AS subtotal FROM range(90)")
+    sales = sales.unionByName(sales.where("quantity < 20"))
+    customers = spark.sql("SELECT * FROM VALUES ('C0', 1L), ('C1', 2L), ('C2', 3L), ('C3', 4L), (NULL, 5L) AS t(source_customer_id, customer_id)")
+    products = spark.sql("SELECT * FROM VALUES ('P0', 1L), ('P1', 2L), (NULL, 3L), (NULL, 4L) AS t(source_product_id, product_id)")
+    orders = etl.build_orders(sales, customers)
+    numbered = etl.build_order_items(sales, orders, products, 5, etl.customer_days(sales, customers))
+    assert sorted(numbered.collect(), key=str) == sorted(etl.build_order_items(sales, orders, products, 5).collect(), key=str)
+
+
 def test_items_of_invented_sales_are_joined_and_numbered_once(spark):
     # Made-up sales; C6 is no customer, P4 no product.
     sales = spark.sql("SELECT concat('T', id) AS transaction_id, concat('C', id % 7) AS source_customer_id, concat('P', id % 5) AS source_product_id,"
