@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.keys import foreign_key_violations, primary_key_violations
+from kirana.operators.ranking import store
 from kirana.plans import etl
 from kirana.schemas import TABLE_KEYS
 from kirana.session import new_work_dir
@@ -139,7 +140,7 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
             bases = {t: max_committed_key(spark, target, t) for t in TABLES}
             _append_log(spark, target, run_id=run_id, event="start", feeds=folder, feed_rows=_rows_read(counts),
                         **{f"{t}_base": bases[t] for t in TABLES})
-        sales_clean = etl.loadable_sales(feeds.sales)
+        sales_clean, days = etl.loadable_sales(feeds.sales), None
         for table in TABLES:
             if table in committed:
                 continue
@@ -149,12 +150,14 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
                 df = etl.keyed_products(products_clean, bases["products"] + 1)
             else:
                 customers = read_loaded(spark, target, "customers", run_id)
+                if days is None:  # stored for both tables: items are numbered by the line counts of the days
+                    days = store(etl.customer_days(sales_clean, customers, ["customer_id"]))
                 if table == "orders":
-                    df = etl.build_orders(sales_clean, customers, start=bases["orders"] + 1)
+                    df = etl.build_orders(sales_clean, customers, start=bases["orders"] + 1, days=days)
                 else:
                     orders = read_loaded(spark, target, "orders", run_id)
                     products = read_loaded(spark, target, "products", run_id)
-                    df = etl.build_order_items(sales_clean, orders, products, start=bases["order_items"] + 1)
+                    df = etl.build_order_items(sales_clean, orders, products, start=bases["order_items"] + 1, days=days)
             _write_table(df, target, table, run_id)
             rows = spark.read.parquet(f"{target}/{table}/run_id={run_id}").count()  # reads file footers only
             _append_log(spark, target, run_id=run_id, event="commit", table_name=table, rows=rows)

@@ -92,6 +92,21 @@ def test_items_of_invented_sales_are_joined_and_numbered_once(spark):
         assert (i.quantity, i.subtotal) == (n, 2 * n)
 
 
+def test_load_writes_the_items_without_storing_them_first(spark, small_dir, tmp_path, monkeypatch):
+    read, write = {}, load._write_table
+
+    def watched(df, target, table, run_id):
+        read[table] = df.inputFiles()
+        write(df, target, table, run_id)
+
+    monkeypatch.setattr(load, "_write_table", watched)
+    target = str(tmp_path / "target")
+    load.run_etl(spark, load_feeds(spark, small_dir), target)
+    assert any("unique-feeds" in f and "/sales/" in f for f in read["order_items"])
+    items = load.read_loaded(spark, target, "order_items")
+    assert sorted(i.order_item_id for i in items.select("order_item_id").collect()) == list(range(1, items.count() + 1))
+
+
 def test_resumed_load_reads_the_feeds_that_the_stopped_one_stored(spark, small_dir, tmp_path, monkeypatch):
     feeds, target = load_feeds(spark, small_dir), str(tmp_path / "target")
     rows = feeds.sales.count()
