resume_etl_after_stop: go on from the order days of the stopped load

Symptom: a resumed load added up all sales to customer-days again, and checked source IDs and the median price again, though the stopped load had done so.
Evidence: with ten times the feeds of sf0.1, Spark's event log shows 43.9 million rows read in 42 scans and 700 MB shuffled for the stopped and the resumed load together.
Fix: the log of a run names its stored customer-days and their size, and a restart reads them if they are still whole. The check and the median run only where they are still needed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1868 -> 1425 s, shuffle 7.26 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.42 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8333 -> 6505 s, shuffle 50.92 -> 44.62 GB, spill 0.00 -> 0.00 GB, read 21.18 -> 14.65 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kirana.operators.keys import foreign_key_violations, primary_key_violations
-from kirana.operators.ranking import store
+from kirana.operators.ranking import STORED_COMPRESSION
 from kirana.plans import etl
 from kirana.schemas import TABLE_KEYS
 from kirana.session import new_work_dir
 from kirana.sources.feeds import Feeds
-from kirana.sources.tables import path_exists
+from kirana.sources.tables import path_exists, stored_bytes
 
 TABLES = ["customers", "products", "orders", "order_items"]
 # Name in the quality report of the rows loaded into each table.
@@ -50,6 +50,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("at", T.TimestampType()),
     # Where the run stored its feeds, and how many rows it had read for them.
     T.StructField("feeds", T.StringType()), T.StructField("feed_rows", T.LongType()),
+    # Where the run stored the customer-days of its orders, and the size of these files.
+    T.StructField("days", T.StringType()), T.StructField("days_bytes", T.LongType()),
 ])
 
 
@@ -113,12 +115,20 @@ def _feeds_of_run(spark: SparkSession, feeds: Feeds, start: Row) -> tuple[Feeds,
     return stored if _rows_read(stored[1]) == start["feed_rows"] else None
 
 
+def _days_of_run(spark: SparkSession, log: list, run_id: str) -> DataFrame | None:
+    """The customer-days that a run stored before it stopped, or None if there are none or they are no longer whole."""
+    for r in log:
+        if r["run_id"] == run_id and r["event"] == "days" and path_exists(spark, r["days"]) and stored_bytes(spark, r["days"]) == r["days_bytes"]:
+            return spark.read.parquet(r["days"])
+    return None
+
+
 def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None = None) -> DataFrame:
     """Load the feeds into ``target`` and return the quality report of the run.
 
     With ``run_id`` of an unfinished run, the run is resumed: committed tables
     are skipped, the rest are rewritten with the run's recorded key offsets, from
-    the feeds that the run has stored, as long as these are whole.
+    the feeds and customer-days that the run has stored, as long as these are whole.
     The quality report is written also when the run fails.
     """
     log = read_log(spark, target)
@@ -130,8 +140,8 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
     feeds, counts = stored or etl.unique_feeds(feeds, folder)
     try:
         customers_clean = etl.customers_of(feeds.customers)
-        products_clean = etl.products_of(feeds.products)
-        etl.validate_sources(customers_clean, products_clean)
+        if not stored:  # a run records its feeds only after this check
+            etl.validate_sources(customers_clean, feeds.products.withColumnRenamed("product_id", "source_product_id"))
         if started:
             bases = {t: started[0][f"{t}_base"] for t in TABLES}
             committed = {r["table_name"]: r["rows"] for r in log
@@ -140,18 +150,22 @@ def run_etl(spark: SparkSession, feeds: Feeds, target: str, run_id: str | None =
             bases = {t: max_committed_key(spark, target, t) for t in TABLES}
             _append_log(spark, target, run_id=run_id, event="start", feeds=folder, feed_rows=_rows_read(counts),
                         **{f"{t}_base": bases[t] for t in TABLES})
-        sales_clean, days = etl.loadable_sales(feeds.sales), None
+        sales_clean = etl.loadable_sales(feeds.sales)
+        days = _days_of_run(spark, log, run_id) if stored else None
         for table in TABLES:
             if table in committed:
                 continue
             if table == "customers":
                 df = etl.keyed_customers(customers_clean, bases["customers"] + 1)
             elif table == "products":
-                df = etl.keyed_products(products_clean, bases["products"] + 1)
+                df = etl.keyed_products(etl.products_of(feeds.products), bases["products"] + 1)
             else:
                 customers = read_loaded(spark, target, "customers", run_id)
                 if days is None:  # stored for both tables: items are numbered by the line counts of the days
-                    days = store(etl.customer_days(sales_clean, customers, ["customer_id"]))
+                    path = f"{folder}/order_days"
+                    etl.customer_days(sales_clean, customers, ["customer_id"]).write.option("compression", STORED_COMPRESSION).parquet(path)
+                    _append_log(spark, target, run_id=run_id, event="days", days=path, days_bytes=stored_bytes(spark, path))
+                    days = spark.read.parquet(path)
                 if table == "orders":
                     df = etl.build_orders(sales_clean, customers, start=bases["orders"] + 1, days=days)
                 else:

@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``, from the file system's own records."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing readable is there."""
     if not path_exists(spark, path):

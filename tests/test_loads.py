@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from kirana import jobs
@@ -123,6 +125,28 @@ def test_resumed_load_reads_the_feeds_that_the_stopped_one_stored(spark, small_d
     assert seen.value == rows == report.where("position = 3").first()["value"]
 
 
+@pytest.mark.parametrize("whole", [True, False])
+def test_resumed_load_goes_on_from_the_days_of_the_stopped_one(spark, small_dir, tmp_path, monkeypatch, whole):
+    feeds, target, days, write, computed = load_feeds(spark, small_dir), str(tmp_path / "target"), etl.customer_days, load._write_table, []
+
+    def stopped(df, target, table, run_id):
+        if table == "orders":
+            raise InterruptedError
+        write(df, target, table, run_id)
+
+    monkeypatch.setattr(etl, "customer_days", lambda *args: computed.append(args) or days(*args))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(load, "_write_table", stopped)
+        load.run_etl(spark, feeds, target)
+    if not whole:
+        stored = next(r["days"] for r in load.read_log(spark, target) if r["event"] == "days")
+        next(Path(stored.removeprefix("file:")).glob("part-*")).unlink()
+    report = {r.metric: r.value for r in load.resume_etl(spark, feeds, target).collect()}
+    assert len(computed) == (1 if whole else 2)
+    once = {r.metric: r.value for r in load.run_etl(spark, feeds, str(tmp_path / "once")).collect()}
+    assert report == once and once["Order items loaded"] > 0
+
+
 def test_order_documents_are_written_compressed(spark, small_dir, tmp_path):
     assert jobs.export_order_documents(spark, small_dir, str(tmp_path / "documents")).count() > 0
     assert all(f.name.endswith(".json.gz") for f in (tmp_path / "documents").glob("part-*"))
